@@ -1,0 +1,68 @@
+"""Visitor score table with upserts by (user_id, metro_id).
+
+Each upsert writes a new snapshot folder (copy-on-write, as a table format's
+MERGE does), so readers always see a complete table and a failed upsert
+leaves the previous snapshot intact.  A stored row is replaced by an
+incoming one unless the stored score_date is later; upserting the same
+scores twice changes nothing.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEY = ["user_id", "metro_id"]
+COLUMNS = ["user_id", "metro_id", "score_date", "model_id", "score"]
+
+
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        m = re.fullmatch(r"snapshot=(\d+)", name)
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete snapshot of the score table."""
+    snaps = _snapshots(spark, path)
+    if not snaps:
+        raise FileNotFoundError(f"no score snapshot under {path}")
+    return spark.read.parquet(f"{path}/snapshot={snaps[-1]}").select(*COLUMNS)
+
+
+def merge_scores(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert rule as a full outer join on the key."""
+    inc = incoming.select(*COLUMNS)
+    if stored is None:
+        return inc
+    s = stored.select(*[F.col(c).alias(f"s_{c}") if c not in KEY else F.col(c) for c in COLUMNS])
+    i = inc.select(*[F.col(c).alias(f"i_{c}") if c not in KEY else F.col(c) for c in COLUMNS])
+    j = s.join(i, KEY, "full_outer")
+    keep_stored = F.col("i_score_date").isNull() | (
+        F.col("s_score_date").isNotNull() & (F.col("s_score_date") > F.col("i_score_date"))
+    )
+    return j.select(
+        *KEY,
+        *[F.when(keep_stored, F.col(f"s_{c}")).otherwise(F.col(f"i_{c}")).alias(c) for c in COLUMNS if c not in KEY],
+    )
+
+
+def upsert_scores(incoming: DataFrame, path: str) -> None:
+    """Merge ``incoming`` scores into the table at ``path`` as a new snapshot."""
+    spark = incoming.sparkSession
+    snaps = _snapshots(spark, path)
+    stored = spark.read.parquet(f"{path}/snapshot={snaps[-1]}") if snaps else None
+    nxt = (snaps[-1] + 1) if snaps else 0
+    merge_scores(stored, incoming).write.mode("overwrite").parquet(f"{path}/snapshot={nxt}")
