@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the routing and scoring jobs return."""
 
-from leadscope.plans.profiling_sql import USER_SEGMENT_PROFILES_SQL
+from leadscope.plans.profiling_sql import PROFILE_FACTS_CTE, USER_SEGMENT_PROFILES_SQL
 
 # Major-metro names resolved by substring match; exact name first, then lowest id.
 RESOLVE_METRO_IDS_SQL = """
@@ -67,3 +67,45 @@ WITH resolved AS ({RESOLVE_METRO_IDS_SQL})
 SELECT model_id, slot, segment_id, weight FROM model_weights
 WHERE version = 'v2' AND (model_id = 0 OR model_id IN (SELECT metro_id FROM resolved))
 """
+
+SCORE_HISTOGRAM_BY_METRO_SQL = scored_profiles_sql("v2") + """
+SELECT metro_id, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, count(*) AS profiles FROM scored GROUP BY 1, 2
+"""
+
+TOP_PROSPECTS_BY_METRO_SQL = scored_profiles_sql("v2") + """
+SELECT metro_id, CAST(row_number() OVER (PARTITION BY metro_id ORDER BY score DESC, user_id) AS INTEGER) AS rank,
+       user_id, model_id, score
+FROM scored WHERE user_id <> '' QUALIFY rank <= 100
+"""
+
+SCORE_VERSION_SHIFT_SQL = (
+    "WITH o AS (" + scored_profiles_sql("v1") + " SELECT * FROM scored),\n"
+    "n AS (" + scored_profiles_sql("v2") + " SELECT * FROM scored)\n"
+    """SELECT o.user_id, o.metro_id, o.model_id AS model_old, o.score AS score_old,
+       n.model_id AS model_new, n.score AS score_new, n.score - o.score AS delta
+FROM o JOIN n ON o.user_id = n.user_id AND o.metro_id = n.metro_id"""
+)
+
+METRO_MODEL_COVERAGE_SQL = PROFILE_FACTS_CTE + f""",
+resolved AS ({RESOLVE_METRO_IDS_SQL}),
+per AS (SELECT metro_id, count(*) AS profiles, CAST(sum(label) AS BIGINT) AS positives FROM profiles GROUP BY metro_id)
+SELECT m.metro_name, r.metro_id,
+       coalesce(r.metro_id IN (SELECT model_id FROM model_weights WHERE version = 'v2'), false) AS has_model,
+       coalesce(per.profiles, 0) AS profiles, coalesce(per.positives, 0) AS positives
+FROM (SELECT DISTINCT metro_name FROM metros) m
+LEFT JOIN resolved r ON r.metro_name = m.metro_name
+LEFT JOIN per ON per.metro_id = CAST(r.metro_id AS VARCHAR)
+"""
+
+SCORE_LIFT_BY_DECILE_SQL = (
+    "WITH s AS (" + scored_profiles_sql("v2") + " SELECT * FROM scored),\n"
+    "l AS (" + PROFILE_FACTS_CTE + " SELECT user_id, metro_id, label FROM profiles),\n"
+    """r AS (
+  SELECT s.score, l.label,
+         row_number() OVER (ORDER BY s.score DESC, s.user_id, s.metro_id) AS rk, count(*) OVER () AS n
+  FROM s JOIN l ON l.user_id = s.user_id AND l.metro_id = s.metro_id
+)
+SELECT CAST(floor(10 * (rk - 1) / n) + 1 AS INTEGER) AS decile, count(*) AS profiles, CAST(sum(label) AS BIGINT) AS positives,
+       sum(label)::DOUBLE / count(*) AS lead_rate, min(score) AS min_score, max(score) AS max_score
+FROM r GROUP BY 1"""
+)

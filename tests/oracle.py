@@ -19,7 +19,9 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(v):
@@ -64,7 +66,7 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same(df, folder: str, sql: str, columns: list[str] | None = None):
