@@ -13,9 +13,14 @@ def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
     Use it on lookup tables derived from small inputs (catalog, roles, metro
-    list, model set).  Past the bound the table is returned unhinted and
-    Spark plans a shuffle join, with adaptive execution free to pick a
-    strategy from runtime sizes.
+    list, model set).  A table within the bound is also kept in memory, so
+    the count and every later broadcast of it share one computation.  Past
+    the bound the table is returned unhinted and Spark plans a shuffle join,
+    with adaptive execution free to pick a strategy from runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
