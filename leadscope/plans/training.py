@@ -187,8 +187,11 @@ def train_lead_models(spark: SparkSession, folder: str, output: str | None = Non
     coefficient document per model).  Returns the accuracy report joined
     with each model's size.
     """
+    from leadscope.operators.catalog import check_catalog_for_training
+
     inp = Inputs(spark, folder)
     out = output or fresh_path(spark, "training")
+    check_catalog_for_training(inp.raw_catalog)
     data = TrainingData(inp)
     rows = data.model_rows()
     weights = trn.fit_l1_logistic(rows, inp.vector_size, iterations=iterations, state_path=f"{out}/fit_state")

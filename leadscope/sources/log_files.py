@@ -89,14 +89,17 @@ def _field(name: str) -> F.Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a ``reason`` (header / empty / field_count / bad_time / null for good)."""
+    """Lines with a ``reason`` (header / empty / field_count / bad_time / null for good).
+
+    Files whose header has no ``Time`` field are parsed without event times.
+    """
     h = with_headers(lines)
     time = parse_log_time(_field(TIME_FIELD))
     reason = (
         F.when(F.col("is_header"), "header")
         .when(F.col("line") == "", "empty")
         .when(F.col("n_fields") != F.size("_names"), "field_count")
-        .when(time.isNull(), "bad_time")
+        .when(F.array_contains("_names", TIME_FIELD) & time.isNull(), "bad_time")
     )
     return h.withColumn("reason", reason).withColumn("event_time", time)
 

@@ -98,3 +98,48 @@ def test_hourly_stream_drops_rows_beyond_lateness(spark, tmp_path):
     dropped = {r["file_name"]: r["dropped_rows"] for r in jobs.dropped_rows(spark, out).collect()}
     assert dropped == {"imp_20260306_11.log.gz": 1}
     assert sum(n for _, n in counts) == 4
+
+
+def test_catalog_csv_reader(spark, tmp_path):
+    # Made-up catalog export: a quoted name with a comma, a retired row, and a header repeated mid-file.
+    text = (
+        "slot,segment_id,segment_name\n"
+        '1,101,Condo\n2,102,"Luxury, waterfront"\n3,NULL,Retired\n'
+        "slot,segment_id,segment_name\n"
+        "4,104,Renter\n4,104,Renter\n"
+    )
+    path = tmp_path / "catalog.csv"
+    path.write_text(text)
+    from leadscope.operators.catalog import clean_segment_catalog
+    from leadscope.sources.catalog_files import read_segment_catalog
+
+    raw = read_segment_catalog(spark, str(path))
+    assert raw.count() == 5
+    clean = {tuple(r) for r in clean_segment_catalog(raw).collect()}
+    assert clean == {(1, 101, "Condo"), (2, 102, "Luxury, waterfront"), (4, 104, "Renter")}
+
+
+def test_raw_log_files_round_trip(spark, tmp_path):
+    # Made-up delivery file: '^' delimited, a repeated header, a short line and an empty line.
+    header = "Time^LineItemId^CreativeId^AdUnitId^CustomTargeting^Metro^MetroId^DeviceCategory^Browser^AudienceSegmentIds"
+    lines = [
+        header,
+        "2026-03-09-01:02:03^1^2^3^jy=u1^Portland OR^11^Desktop^Chrome^101,102",
+        header,
+        "2026-03-09-01:05:00^^2^3^^Austin TX^12^^^",
+        "short^line",
+        "",
+    ]
+    path = tmp_path / "imp_20260309_01_s000.log"
+    path.write_text("\n".join(lines) + "\n")
+    from leadscope.sources import log_files as lf
+
+    raw = lf.read_log_files(spark, str(path))
+    assert [r["line_no"] for r in raw.orderBy("line_no").collect()] == [1, 2, 3, 4, 5, 6]
+    classified = lf.classify_lines(raw)
+    rows = lf.parsed_rows(classified).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == [2, 4]
+    assert rows[1]["line_item_id"] is None and rows[1]["custom_targeting"] == ""
+    assert rows[0]["event_time"].replace(tzinfo=None) == dt.datetime(2026, 3, 9, 1, 2, 3)
+    q = {r["line_no"]: (r["reason"], r["n_fields"]) for r in lf.quarantine(classified).collect()}
+    assert q == {5: ("field_count", 2), 6: ("empty", 0)}
