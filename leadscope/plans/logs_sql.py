@@ -51,3 +51,15 @@ rows AS (
 )"""
 
 INGEST_LOG_FILES_SQL = INGEST_ROWS_CTE + "\nSELECT * FROM rows"
+
+
+def _score_new_log_files() -> str:
+    from leadscope.plans.scoring_sql import scored_profiles_sql
+
+    scored = scored_profiles_sql("v2").strip()
+    body = scored[len("WITH "):].replace("FROM impressions", "FROM new_rows")
+    return "WITH new_rows AS (" + INGEST_LOG_FILES_SQL + "),\n" + body + "\nSELECT user_id, metro_id, model_id, score FROM scored"
+
+
+# The new day's parsed rows stand in for impressions in the scoring statement.
+SCORE_NEW_LOG_FILES_SQL = _score_new_log_files()

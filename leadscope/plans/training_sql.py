@@ -30,3 +30,53 @@ TRAIN_TEST_SPLIT_SQL = _REBALANCED + """
 SELECT *, CASE WHEN """ + _U.format(key="'split|1|' || user_id") + """ < 0.8 THEN 'train' ELSE 'test' END AS split
 FROM rebalanced WHERE copies >= 1
 """
+
+_RESOLVED = """
+SELECT metro_name, CAST(coalesce(min(id) FILTER (WHERE metro = metro_name), min(id)) AS INTEGER) AS metro_id
+FROM (SELECT DISTINCT metro_name FROM metros) n
+JOIN (SELECT DISTINCT metro, CAST(metro_id AS BIGINT) AS id FROM impressions WHERE regexp_matches(metro_id, '^[0-9]+$')) c
+  ON contains(c.metro, n.metro_name)
+GROUP BY metro_name
+"""
+
+# Holdout rows paired with model 0 and their routable metro model, scored from profile tokens (model set v2).
+_PREDICTED_CTE = _REBALANCED.replace(
+    "SELECT user_id, metro_id, label, feature_idx,\n         CASE", "SELECT user_id, metro_id, label, feature_idx, segments,\n         CASE"
+).replace(
+    "SELECT user_id, metro_id, label, feature_idx,\n         CAST(floor(rate)", "SELECT user_id, metro_id, label, feature_idx, segments,\n         CAST(floor(rate)"
+) + f""",
+test AS (
+  SELECT * FROM rebalanced
+  WHERE copies >= 1 AND """ + _U.format(key="'split|1|' || user_id") + f""" >= 0.8
+), resolved AS ({_RESOLVED}),
+routable AS (
+  SELECT DISTINCT metro_id AS model_id FROM resolved
+  WHERE metro_id IN (SELECT model_id FROM model_weights WHERE version = 'v2')
+), pairs AS (
+  SELECT user_id, metro_id, label, copies, segments, 0 AS model_id FROM test
+  UNION
+  SELECT t.user_id, t.metro_id, t.label, t.copies, t.segments, r.model_id FROM test t
+  JOIN routable r ON regexp_matches(t.metro_id, '^[0-9]+$') AND TRY_CAST(t.metro_id AS INTEGER) = r.model_id
+), m AS (
+  SELECT model_id, slot, CAST(segment_id AS VARCHAR) AS token, weight FROM model_weights
+  WHERE version = 'v2' AND segment_id NOT IN (SELECT segment_id FROM segment_roles)
+), sw AS (SELECT model_id, slot, max(weight) AS weight FROM m GROUP BY model_id, slot),
+hits AS (
+  SELECT DISTINCT p.user_id, p.metro_id, p.model_id, m.slot
+  FROM pairs p CROSS JOIN unnest(p.segments) AS u(token)
+  JOIN m ON m.model_id = p.model_id AND m.token = u.token
+), s AS (
+  SELECT h.user_id, h.metro_id, h.model_id, sum(sw.weight) AS s
+  FROM hits h JOIN sw ON sw.model_id = h.model_id AND sw.slot = h.slot GROUP BY 1, 2, 3
+), predicted AS (
+  SELECT CAST(p.model_id AS INTEGER) AS model_id, p.user_id, p.metro_id, p.label, p.copies,
+         CASE WHEN 1.0 / (1.0 + exp(-coalesce(s.s, 0.0))) > 0.5 THEN 1 ELSE 0 END AS predicted
+  FROM pairs p LEFT JOIN s ON s.user_id = p.user_id AND s.metro_id = p.metro_id AND s.model_id = p.model_id
+)"""
+
+PREDICT_CLASS_SQL = _PREDICTED_CTE + "\nSELECT * FROM predicted"
+
+HOLDOUT_ACCURACY_SQL = _PREDICTED_CTE + """
+SELECT model_id, CAST(sum(copies) AS BIGINT) AS test_copies,
+       sum(CASE WHEN predicted = label THEN copies ELSE 0 END)::DOUBLE / sum(copies) AS accuracy
+FROM predicted GROUP BY model_id"""
