@@ -18,50 +18,46 @@ from leadscope.llm.words import text_slices
 # Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pre-tokens that a worker remembers (about 300 bytes each).
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 
 class RankQueue:
     """Positions waiting to merge, in a bucket per merge rank.
 
-    A bitmap marks the ranks whose buckets hold something, and a bitmap above it
-    marks its words that aren't zero, so the lowest rank is three
-    find-first-set steps away however many ranks there are.
+    Bitmap words of 256 bits mark the ranks whose buckets hold something, and the
+    bitmap ``top`` marks the words that aren't zero.  Two find-first-set steps
+    lead to the lowest rank, however many positions wait.
     """
 
     def __init__(self, n_ranks: int):
         self.buckets: dict[int, list[int]] = {}
-        self.low = [0] * ((n_ranks >> 6) + 1)
-        self.mid = [0] * ((n_ranks >> 12) + 1)
+        self.words = [0] * ((n_ranks >> 8) + 1)
         self.top = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if rank in self.buckets:
+            heappush(self.buckets[rank], position)
             return
         self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.mid[rank >> 12] |= 1 << ((rank >> 6) & 63)
-        self.top |= 1 << (rank >> 12)
+        high = rank >> 8
+        if not self.words[high]:
+            self.top |= 1 << high
+        self.words[high] |= 1 << (rank & 255)
 
     def pop(self) -> tuple[int, int]:
         """The lowest rank and its leftmost position; call it only while ``top`` isn't zero."""
         high = (self.top & -self.top).bit_length() - 1
-        word = self.mid[high]
-        middle = (high << 6) + (word & -word).bit_length() - 1
-        word = self.low[middle]
-        rank = (middle << 6) + (word & -word).bit_length() - 1
+        word = self.words[high]
+        rank = (high << 8) + (word & -word).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[middle] &= word - 1
-            if not self.low[middle]:
-                self.mid[high] &= self.mid[high] - 1
-                if not self.mid[high]:
-                    self.top &= self.top - 1
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        word &= word - 1
+        self.words[high] = word
+        if not word:
+            self.top &= self.top - 1
+        return rank, bucket[0]
 
 
 class ByteBPE:
@@ -85,31 +81,34 @@ class ByteBPE:
         A part is known by its first byte.  ``pair[i]`` is the rank of part ``i``
         joined with the next; queue entries that no longer agree with it are stale.
         """
-        n, ranks, queue = len(piece), self.ranks, self.queue
-        after, before, pair = list(range(1, n + 1)), list(range(-1, n - 1)), [-1] * n
-
-        def rate(left: int, end: int) -> None:
-            rank = pair[left] = ranks.get(piece[left:end], -1)
-            if rank >= 0:
-                queue.push(rank, left)
-
-        for i in range(n - 1):
-            rate(i, i + 2)
+        n, rank_of, queue = len(piece), self.ranks.get, self.queue
+        push, pop = queue.push, queue.pop
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+        pair.append(None)
+        for i, rank in enumerate(pair):
+            if rank is not None:
+                push(rank, i)
         while queue.top:
-            rank, i = queue.pop()
+            rank, i = pop()
             if pair[i] != rank:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
-            pair[gone] = pair[i] = -1
+            before[end] = i
+            pair[gone] = pair[i] = None
             if end < n:
-                before[end] = i
-                rate(i, after[end])
+                rank = pair[i] = rank_of(piece[i : after[end]])
+                if rank is not None:
+                    push(rank, i)
             if i:
-                rate(before[i], end)
+                left = before[i]
+                rank = pair[left] = rank_of(piece[left:end])
+                if rank is not None:
+                    push(rank, left)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(rank_of(piece[i : after[i]]))
             i = after[i]
         return tuple(ids)
 

@@ -20,11 +20,6 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_WINDOWS = 500_000
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even when ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def ascii_lower(text: Column) -> Column:
     """A-Z become a-z; letters outside ASCII stay as they are."""
     plain = F.octet_length(text) == F.char_length(text)
@@ -36,11 +31,9 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def window_hashes(hashes: Column, size: int) -> Column:
-    """One hash for each ``size`` consecutive entries of an array of word hashes."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - (size - 1))
-    found = F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, size)))
-    return F.when(F.size(hashes) >= size, found).otherwise(F.array().cast("array<bigint>"))
+def window_hash(words: Column, start: Column | int, size: int) -> Column:
+    """Hash of ``size`` consecutive words; words past the end of the array add nothing."""
+    return F.xxhash64(*[F.get(words, start + F.lit(i)) for i in range(size)])
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -57,9 +50,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
         .select("item", "size", F.slice("words", F.col("start"), F.col("size")).alias("window"))
         .groupBy("size", "window")
         .agg(F.collect_set("item").alias("items"))
-        .select(
-            F.xxhash64(F.transform("window", lambda w: F.xxhash64(w))).alias("hash"), "size", "window", "items"
-        )
+        .select(window_hash(F.col("window"), F.lit(0), WINDOW).alias("hash"), "size", "window", "items")
     )
 
 
@@ -70,35 +61,27 @@ def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     ``size`` and ``items``.  A hash hit counts only if the words are equal.
     Only hits and one row per document are shuffled.
     """
-    sizes = sorted((r["size"] for r in windows.select("size").distinct().collect()), reverse=True) or [WINDOW]
-    n_windows = windows.count()
-    parts = -(-n_windows // BROADCAST_WINDOWS) or 1
-
-    # The hashes of all window sizes lie one after another in a single array.
-    n = F.col("n_words")
-    before = {s: sum((F.greatest(n - (b - 1), F.lit(0)) for b in sizes if b > s), F.lit(0)) for s in sizes}
-    base = reduce(lambda rest, s: F.when(F.col("size") == s, before[s]).otherwise(rest), sizes, F.lit(0))
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    scanned = (
-        docs.select("doc_id", *ROW_KEY, normalised_words(F.col("text")).alias("words"))
-        .withColumn("n_words", F.size("words"))
-        .select(
-            "doc_id", *ROW_KEY, "words", "n_words",
-            F.posexplode_outer(let(hashes, lambda h: F.concat(*[window_hashes(h, s) for s in sizes]))).alias("pos", "hash"),
-        )
-    )
+    sizes = [r["size"] for r in windows.select("size").distinct().collect()] or [WINDOW]
+    parts = -(-windows.count() // BROADCAST_WINDOWS) or 1
+    words = docs.select("doc_id", *ROW_KEY, normalised_words(F.col("text")).alias("words"))
+    starts = words.select("*", F.posexplode_outer("words").alias("pos", "word"))
+    hashes = F.array(*[F.struct(F.lit(s).alias("size"), window_hash(F.col("words"), F.col("pos"), s).alias("hash")) for s in sizes])
+    scanned = starts.select("doc_id", *ROW_KEY, "words", F.coalesce("pos", F.lit(0)).alias("at"), F.inline(hashes))
 
     def matched(part: int) -> DataFrame:
         chosen = windows if parts == 1 else windows.where(F.pmod("hash", F.lit(parts)) == part)
-        same = (scanned["hash"] == chosen["hash"]) & (
-            F.slice("words", F.col("pos") - base + 1, F.col("size")) == F.col("window")
+        chosen = chosen.withColumnRenamed("size", "item_size").withColumnRenamed("hash", "item_hash")
+        same = (
+            (F.col("hash") == F.col("item_hash"))
+            & (F.col("size") == F.col("item_size"))
+            & (F.slice("words", F.col("at") + 1, F.col("size")) == F.col("window"))
         )
-        marker = F.lit(part == 0) & (F.coalesce("pos", F.lit(0)) == 0)
-        hit = F.when(F.col("items").isNotNull(), F.struct((F.col("pos") - base).alias("at"), "size", "items"))
+        marker = F.lit(part == 0) & (F.col("at") == 0) & (F.col("size") == sizes[0])
+        hit = F.when(F.col("items").isNotNull(), F.struct("at", "size", "items"))
         return (
             scanned.join(F.broadcast(chosen), same, "left")
             .where(marker | F.col("items").isNotNull())
-            .select("doc_id", *ROW_KEY, "n_words", marker.cast("int").alias("marker"), hit.alias("hit"))
+            .select("doc_id", *ROW_KEY, F.size("words").alias("n_words"), marker.cast("int").alias("marker"), hit.alias("hit"))
         )
 
     return (
