@@ -31,9 +31,9 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def window_hash(words: Column, start: Column | int, size: int) -> Column:
-    """Hash of ``size`` consecutive words; words past the end of the array add nothing."""
-    return F.xxhash64(*[F.get(words, start + F.lit(i)) for i in range(size)])
+def window_hash(words: Column, start: Column, size: Column, most: int = WINDOW) -> Column:
+    """Hash of the ``size`` consecutive words, ``most`` or fewer, that follow ``start``."""
+    return F.xxhash64(size, *[F.get(words, start + F.lit(i)) for i in range(most)])
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
         .select("item", "size", F.slice("words", F.col("start"), F.col("size")).alias("window"))
         .groupBy("size", "window")
         .agg(F.collect_set("item").alias("items"))
-        .select(window_hash(F.col("window"), F.lit(0), WINDOW).alias("hash"), "size", "window", "items")
+        .select(window_hash(F.col("window"), F.lit(0), F.col("size")).alias("hash"), "size", "window", "items")
     )
 
 
@@ -65,17 +65,19 @@ def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     parts = -(-windows.count() // BROADCAST_WINDOWS) or 1
     words = docs.select("doc_id", *ROW_KEY, normalised_words(F.col("text")).alias("words"))
     starts = words.select("*", F.posexplode_outer("words").alias("pos", "word"))
-    hashes = F.array(*[F.struct(F.lit(s).alias("size"), window_hash(F.col("words"), F.col("pos"), s).alias("hash")) for s in sizes])
+    hashes = F.array(
+        *[
+            F.struct(F.lit(s).alias("size"), window_hash(F.col("words"), F.col("pos"), F.lit(s), s).alias("hash"))
+            for s in sizes
+        ]
+    )
     scanned = starts.select("doc_id", *ROW_KEY, "words", F.coalesce("pos", F.lit(0)).alias("at"), F.inline(hashes))
 
     def matched(part: int) -> DataFrame:
         chosen = windows if parts == 1 else windows.where(F.pmod("hash", F.lit(parts)) == part)
-        chosen = chosen.withColumnRenamed("size", "item_size").withColumnRenamed("hash", "item_hash")
-        same = (
-            (F.col("hash") == F.col("item_hash"))
-            & (F.col("size") == F.col("item_size"))
-            & (F.slice("words", F.col("at") + 1, F.col("size")) == F.col("window"))
-        )
+        chosen = chosen.select(F.col("hash").alias("item_hash"), "window", "items")
+        same_words = F.slice("words", F.col("at") + 1, F.col("size")) == F.col("window")
+        same = (F.col("hash") == F.col("item_hash")) & same_words
         marker = F.lit(part == 0) & (F.col("at") == 0) & (F.col("size") == sizes[0])
         hit = F.when(F.col("items").isNotNull(), F.struct("at", "size", "items"))
         return (
