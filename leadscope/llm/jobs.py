@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm import byte_bpe, compression_rules, decontamination, line_dedup
+from leadscope.llm import byte_bpe, compression_rules, decontamination, line_dedup, near_dedup, substring_dedup
 from leadscope.sources.tables import read_table
 
 
@@ -49,3 +49,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without multi-line passages that an earlier document holds."""
     return line_dedup.drop_repeated_chunks(read_table(spark, folder, "documents"))
+
+
+def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and a digest of what is left without repeated 50-word windows."""
+    found = substring_dedup.remove_repeated_spans(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), size=2, threshold=80, lower=True)
