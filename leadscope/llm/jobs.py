@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm import byte_bpe, compression_rules, decontamination, line_dedup, near_dedup, substring_dedup
+from leadscope.llm import (
+    byte_bpe,
+    compression_rules,
+    decontamination,
+    line_dedup,
+    maxent_lm,
+    near_dedup,
+    quality_classifier,
+    substring_dedup,
+)
 from leadscope.sources.tables import read_table
 
 
@@ -60,3 +69,29 @@ def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), size=2, threshold=80, lower=True)
+
+
+def fold(of: int) -> Column:
+    """Fold of a document: the CRC-32 of its id as text, modulo ``of``."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    labels = read_table(spark, folder, "labels").where(fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_quality(read_table(spark, folder, "documents"), labels)
+    return scored.select(
+        "doc_id",
+        F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under the language model and under word counts alone."""
+    training = F.coalesce(fold(10) != 0, F.lit(True))
+    scored = maxent_lm.score_documents(read_table(spark, folder, "documents"), training)
+    return scored.select(
+        "doc_id", (~training).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
