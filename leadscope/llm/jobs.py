@@ -11,6 +11,7 @@ from leadscope.llm import (
     byte_bpe,
     compression_rules,
     decontamination,
+    html_extraction,
     line_dedup,
     maxent_lm,
     near_dedup,
@@ -95,3 +96,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~training).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    found = html_extraction.extract_pages(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

@@ -1,7 +1,8 @@
 """Quality classifier: a linear support-vector machine over Naive Bayes features.
 
-A document's features are indicators of its hashed byte n-grams, each scaled by
-the log ratio of its rates in good and bad documents.  The ratios come from all
+A document's features are indicators of its hashed byte n-grams, and of runs of
+three words by which of them repeat the word before.  Each is scaled by the log
+ratio of its rates in good and bad documents.  The ratios come from all
 labelled rows.  The hinge-loss model is fitted by dual coordinate descent on a
 bounded sample of them, and its margins are turned into probabilities on rows it
 wasn't fitted on.
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.llm.tables import work_folder
-from leadscope.llm.words import text_bytes, text_slices
+from leadscope.llm.words import split_words, text_bytes, text_slices
 
 GRAM = 3
 SPACE_BITS = 18
+SPACE = (1 << SPACE_BITS) + 8
 # Labelled rows, about, that the support-vector machine is fitted and calibrated on.
 FIT_ROWS = 6_000
 PENALTY = 1.0
@@ -38,24 +40,32 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     value = sum(wide[i : len(wide) - GRAM + 1 + i] << np.uint32(8 * i) for i in range(GRAM))
     value = (value * np.uint32(2654435761)) >> np.uint32(32 - SPACE_BITS)
     inside = row[: len(value)] == row[GRAM - 1 :]
-    both = np.unique((row[: len(value)][inside] << SPACE_BITS) | value[inside].astype(np.int64))
-    return both & ((1 << SPACE_BITS) - 1), both >> SPACE_BITS
+    words = split_words(texts)
+    hashes, run = words.hashes(), words.windows(4)
+    repeats = (hashes[1:] == hashes[:-1]).astype(np.int64)
+    pattern = repeats[run] + 2 * repeats[run + 1] + 4 * repeats[run + 2] + (1 << SPACE_BITS)
+    both = np.unique(
+        np.concatenate(
+            (row[: len(value)][inside] * SPACE + value[inside].astype(np.int64), words.row[run] * SPACE + pattern)
+        )
+    )
+    return both % SPACE, both // SPACE
 
 
 def class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Good and bad documents of one task that hold each n-gram."""
-    counts = np.zeros((2, 1 << SPACE_BITS), np.int64)
+    counts = np.zeros((2, SPACE), np.int64)
     for batch in text_slices(batches):
         gram, row = indicators(batch["text"])
         good = batch["label"].to_numpy()[row] == 1
         for side in (0, 1):
-            counts[side] += np.bincount(gram[good == side], minlength=1 << SPACE_BITS)
+            counts[side] += np.bincount(gram[good == side], minlength=SPACE)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["gram", "bad", "good"])
 
 
 def log_count_ratios(counts: pa.Table) -> np.ndarray:
-    good, bad = np.full(1 << SPACE_BITS, SMOOTHING), np.full(1 << SPACE_BITS, SMOOTHING)
+    good, bad = np.full(SPACE, SMOOTHING), np.full(SPACE, SMOOTHING)
     gram = counts["gram"].to_numpy()
     good[gram] += counts["good"].to_numpy()
     bad[gram] += counts["bad"].to_numpy()
