@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadscope.llm import byte_bpe, compression_rules, decontamination, jobs, line_dedup
+from leadscope.llm import byte_bpe, compression_rules, decontamination, jobs, line_dedup, near_dedup
 from leadscope.llm.tables import WorkFolder
 from leadscope.sources.tables import read_table
 
@@ -23,6 +23,11 @@ def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return line_dedup.drop_repeated_chunks(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return near_dedup.keep_one_of_each(docs)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -36,6 +41,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality_rules", quality_rules),
     ("line_dedup", line_dedup_stage),
+    ("near_duplicates", near_duplicates),
     ("decontaminate", decontaminate),
     ("tokenise", tokenise),
 ]
