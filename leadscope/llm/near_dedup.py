@@ -7,8 +7,10 @@ similarity by bit counts; links are then confirmed on the full sets.
 
 Large groups never form all pairs.  Equal sets are merged first.  In each band
 bucket, members are compared with one central member (the one with the most
-neighbours over all bands).  Only members that this leaves outside the central
-member's component are compared with the rest of their bucket.
+neighbours over all bands).  A member that this leaves outside the central
+member's component is a stray there.  It is compared with that component until
+one member is similar enough, and with the component's other strays; these
+comparisons take place inside the join, which returns links and never pairs.
 """
 
 from __future__ import annotations
@@ -132,18 +134,44 @@ def cutoff(threshold: int) -> float:
     return threshold / 100 - SLACK * (agree * (1 - agree) / LANES) ** 0.5 / (1 - chance)
 
 
+def are_similar(one: Column, other: Column, threshold: int) -> Column:
+    """Whether two full sets reach the threshold."""
+    both = F.size(F.array_intersect(one, other))
+    return both * 100 >= (F.size(one) + F.size(other) - both) * threshold
+
+
 def confirmed(pairs: DataFrame, shingles: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
     right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
-    both = F.size(F.array_intersect("one", "other"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("one") + F.size("other") - both).alias("any"))
-        .where(F.col("both") * 100 >= F.col("any") * threshold)
-        .select("a", "b")
+    same = are_similar(F.col("one"), F.col("other"), threshold)
+    return pairs.join(left, "a").join(right, "b").where(same).select("a", "b")
+
+
+def stray_links(members: DataFrame, centres: DataFrame, labels: DataFrame, full: DataFrame, threshold: int, work: WorkFolder) -> DataFrame:
+    """Links of strays: to the component of a central member they share a bucket with, and to its other strays."""
+    label = F.coalesce("label", "set_id").alias("label")
+    full = work.save(full.join(labels, F.col("set_id") == F.col("node"), "left").select("set_id", "planes", "shingles", label), "labelled")
+    names = full.select("set_id", "label")
+    main = centres.select("bucket", F.col("centre").alias("set_id")).join(names, "set_id")
+    strays = (
+        members.select("bucket", "set_id")
+        .join(names, "set_id")
+        .join(main.select("bucket", F.col("label").alias("main")), "bucket")
+        .where("label != main")
+        .select("set_id", "main")
+        .distinct()
     )
+    strays = work.save(strays.join(full, "set_id"), "strays")
+    other = [F.col(c).alias(f"other_{c}") for c in ("set_id", "planes", "shingles", "label")]
+    near = similarity(F.col("planes"), F.col("other_planes")) >= cutoff(threshold)
+    same = F.when(near, are_similar(F.col("shingles"), F.col("other_shingles"), threshold)).otherwise(F.lit(False))
+    attached = strays.join(full.select(*other), (F.col("main") == F.col("other_label")) & same, "left_semi")
+    attached = work.save(attached.select("set_id", "main"), "attached")
+    loose = strays.join(attached, ["set_id", "main"], "left_anti")
+    apart = (F.col("main") == F.col("other_main")) & (F.col("label") != F.col("other_label"))
+    linked = loose.join(strays.select(*other, F.col("main").alias("other_main")), apart & same)
+    return attached.toDF("a", "b").union(linked.select("set_id", "other_set_id")).distinct()
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: int, lower: bool, work: WorkFolder) -> DataFrame:
@@ -176,22 +204,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: int, lo
     links = work.save(confirmed(to_centre, shingles, threshold), "links-to-centres")
     labels = connected_components(links, work, "first")
 
-    labelled = members.join(labels, F.col("set_id") == F.col("node"), "left").select(
-        "bucket", "set_id", "planes", F.coalesce("label", "set_id").alias("label")
-    )
-    labelled = work.save(labelled, "labelled")
-    main = labelled.join(centres.select("bucket", "centre"), "bucket")
-    main = main.where("set_id = centre").select("bucket", "centre", F.col("label").alias("main"))
-    strays = labelled.join(main, "bucket").where("label != main")
-    strays = work.save(strays.select("bucket", F.col("set_id").alias("a"), F.col("planes").alias("stray_planes"), "centre", F.col("label").alias("stray_label")), "strays")
-    rest = (
-        strays.join(labelled, "bucket")
-        .where((F.col("label") != F.col("stray_label")) & (F.col("set_id") != F.col("centre")))
-        .where(similarity(F.col("planes"), F.col("stray_planes")) >= near)
-        .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"))
-        .distinct()
-    )
-    more = work.save(confirmed(rest, shingles, threshold), "links-of-strays")
+    full = shingles.join(sets.select("set_id", "planes"), "set_id")
+    more = work.save(stray_links(members, centres, labels, full, threshold, work), "links-of-strays")
     return labels if more.isEmpty() else connected_components(links.union(more), work, "second")
 
 
