@@ -32,6 +32,8 @@ LANES = BANDS * ROWS
 LOW_BITS = 2
 # Standard errors by which an estimate may miss the threshold before the pair is dropped.
 SLACK = 4.5
+# Members of a component that one task compares with its strays at a time.
+SHARE = 128
 
 _random = np.random.default_rng(5)
 _FLIP = _random.integers(0, 2**63, LANES, dtype=np.uint64)
@@ -166,8 +168,14 @@ def stray_links(members: DataFrame, centres: DataFrame, labels: DataFrame, full:
     other = [F.col(c).alias(f"other_{c}") for c in ("set_id", "planes", "shingles", "label")]
     near = similarity(F.col("planes"), F.col("other_planes")) >= cutoff(threshold)
     same = F.when(near, are_similar(F.col("shingles"), F.col("other_shingles"), threshold)).otherwise(F.lit(False))
-    attached = strays.join(full.select(*other), (F.col("main") == F.col("other_label")) & same, "left_semi")
-    attached = work.save(attached.select("set_id", "main"), "attached")
+    # A large component is compared in shares, so that no task holds more than one of them.
+    shares = full.groupBy("label").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
+    members = full.join(shares, "label").withColumn("other_share", F.pmod(F.xxhash64("set_id"), "shares"))
+    visits = strays.join(shares.withColumnRenamed("label", "main"), "main")
+    visits = visits.withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)))
+    here = (F.col("main") == F.col("other_label")) & (F.col("share") == F.col("other_share"))
+    attached = visits.join(members.select(*other, "other_share"), here & same, "left_semi")
+    attached = work.save(attached.select("set_id", "main").distinct(), "attached")
     loose = strays.join(attached, ["set_id", "main"], "left_anti")
     apart = (F.col("main") == F.col("other_main")) & (F.col("label") != F.col("other_label"))
     linked = loose.join(strays.select(*other, F.col("main").alias("other_main")), apart & same)
