@@ -68,7 +68,7 @@ def utc_day(ts: Column | str) -> Column:
 def file_hour(file_name: Column | str) -> Column:
     """UTC hour named by a delivery file ``imp_YYYYMMDD_HH...``; null if absent."""
     fn = _col(file_name)
-    pattern = r"^imp_(\d{4})(\d{2})(\d{2})_(\d{2})"
+    pattern = r"(?:^|/)imp_(\d{4})(\d{2})(\d{2})_(\d{2})"
     y, mo, d, h = (F.regexp_extract(fn, pattern, i).cast("int") for i in range(1, 5))
     ts = F.try_make_timestamp(y, mo, d, h, F.lit(0), F.lit(0), F.lit("UTC"))
     return F.when(fn.rlike(pattern), ts)

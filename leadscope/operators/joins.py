@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup table may have to be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Most bytes, written as JSON, that a lookup table may have to be shipped to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+def broadcast_bounded(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that its rows take at most ``max_bytes``.
 
     Use it on lookup tables derived from small inputs (catalog, roles, metro
-    list, model set).  A table within the bound is also kept in memory, so
-    the count and every later broadcast of it share one computation.  Past
-    the bound the table is returned unhinted and Spark plans a shuffle join,
-    with adaptive execution free to pick a strategy from runtime sizes.
+    list, model set).  Nothing is cached, so each job sees the tables as they
+    are when it runs.  Past the bound the table is returned unhinted and Spark
+    plans a shuffle join, with adaptive execution free to pick a strategy from
+    runtime sizes.
     """
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    size = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).agg(F.sum("size")).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

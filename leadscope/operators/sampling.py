@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +58,28 @@ def rebalance_classes(
     return examples.withColumn("copies", copies).where(F.col("copies") >= 1)
 
 
-def _poisson_draw(rate: F.Column, u: F.Column, cap: int) -> F.Column:
-    """Inverse-CDF Poisson draw for a uniform u, walking at most ``cap`` steps."""
-    init = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("c"), F.lit(0).alias("k"))
+def poisson_table(rate: float) -> tuple[int, np.ndarray]:
+    """First count of the table, and the chance of each count or a smaller one.
+
+    The table spans 12 standard deviations to either side of the mean; what lies
+    outside is below double precision.
+    """
+    reach = 12 * math.sqrt(rate) + 30
+    low = max(0, int(rate - reach))
+    counts = np.arange(low, int(rate + reach) + 1)
+    logs = counts * math.log(rate) - rate - np.array([math.lgamma(k + 1) for k in counts]) if rate > 0 else -np.inf * counts
+    return low, np.cumsum(np.exp(logs)) if rate > 0 else np.ones(len(counts))
+
+
+def poisson_copies(rate: float, u: F.Column) -> F.Column:
+    """Poisson draw of mean ``rate`` for a uniform ``u``, by binary search in the table."""
+    low, below = poisson_table(rate)
 
-    def step(s, i):
-        nxt = s["p"] * rate / (i + 1)
-        return F.when(
-            s["c"] < u, F.struct(nxt.alias("p"), (s["c"] + nxt).alias("c"), (i + 1).alias("k"))
-        ).otherwise(s)
+    @F.pandas_udf("int")
+    def draw(u: pd.Series) -> pd.Series:
+        return pd.Series(low + np.searchsorted(below, u.to_numpy()), dtype="int32")
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(cap)), init, step, lambda s: s["k"])
+    return draw(u)
 
 
 def rebalance_classes_sampled(
@@ -75,20 +89,9 @@ def rebalance_classes_sampled(
 
     The uniform behind each draw is hashed from the row key and the seed, so
     a seed repeats its result on any partitioning and different seeds differ.
-    The inverse CDF walks far enough past the mean (mean + 12 sd + 30) that
-    the cut-off tail is below double precision; rates above 500 use the
-    normal approximation, where exp(-rate) would underflow.
     """
-    top = max(positive_rate, negative_rate)
-    cap = int(top + 12 * math.sqrt(top) + 30)
-    rate = _rate(positive_rate, negative_rate)
     u = hash_uniform(F.lit("poisson"), F.lit(str(seed)), F.col("user_id"), F.col("metro_id"))
-    u2 = hash_uniform(F.lit("poisson2"), F.lit(str(seed)), F.col("user_id"), F.col("metro_id"))
-    normal = F.greatest(
-        F.lit(0),
-        F.round(rate + F.sqrt(rate) * F.sqrt(-2 * F.log(u + F.lit(1e-12))) * F.cos(2 * math.pi * u2)).cast("int"),
-    )
-    copies = F.when(rate > 500, normal).otherwise(_poisson_draw(rate, u, cap)).cast("int")
+    copies = F.when(F.col("label") == 1, poisson_copies(positive_rate, u)).otherwise(poisson_copies(negative_rate, u))
     return examples.withColumn("copies", copies).where(F.col("copies") >= 1)
 
 

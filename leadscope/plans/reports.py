@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadscope.operators import metros as met
 from leadscope.operators import sketches as sk
 from leadscope.operators import traffic as tr
 from leadscope.operators.profiles import KEY, build_labeled_examples
@@ -133,3 +134,8 @@ def approx_profile_size_quantiles(spark: SparkSession, folder: str) -> DataFrame
 def approx_heavy_hitter_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Visitors holding at least one percent of all impressions."""
     return sk.heavy_hitters(Inputs(spark, folder).impressions, 0.01)
+
+
+def metro_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Metro ids logged under several names, and metro names logged under several ids."""
+    return met.metro_name_conflicts(Inputs(spark, folder).impressions)

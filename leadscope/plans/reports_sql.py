@@ -153,3 +153,11 @@ WITH c AS (SELECT {VISITOR} AS user_id, count(*) AS est_rows FROM impressions GR
 SELECT user_id, est_rows FROM c WHERE user_id <> '' AND est_rows >= 0.01 * (SELECT count(*) FROM impressions)
 """
 
+
+METRO_NAME_CONFLICTS_SQL = """
+SELECT 'id_with_many_names' AS kind, metro_id AS value, list_sort(list(DISTINCT metro)) AS others, count(*) AS n_rows
+FROM impressions WHERE metro_id IS NOT NULL GROUP BY metro_id HAVING count(DISTINCT metro) >= 2
+UNION ALL
+SELECT 'name_with_many_ids', metro, list_sort(list(DISTINCT metro_id)), count(*)
+FROM impressions WHERE metro IS NOT NULL GROUP BY metro HAVING count(DISTINCT metro_id) >= 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +120,19 @@ def fit_global_model(spark: SparkSession, folder: str, state_path: str | None =
     return _fit(spark, folder, global_model=True, metros=False, state_path=state_path, stop_after=stop_after)
 
 
-def fit_metro_models(spark: SparkSession, folder: str) -> DataFrame:
-    """One model per resolved major metro, each on its own metro's train rows."""
-    return _fit(spark, folder, global_model=False, metros=True)
+def fit_metro_models(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """One model per resolved major metro, each on its own metro's train rows.
+
+    The metros left without a model are written as a table to ``report_path``, and
+    a warning names their number.
+    """
+    models = _fit(spark, folder, global_model=False, metros=True)
+    report = report_path or fresh_path(spark, "metros-without-model")
+    write_table(metros_without_model(spark, folder, models), report)
+    missing = spark.read.parquet(report).count()
+    if missing:
+        warnings.warn(f"{missing} major metros have no model of their own; see {report}", stacklevel=2)
+    return models
 
 
 def metros_without_model(spark: SparkSession, folder: str, models: DataFrame) -> DataFrame:

@@ -27,8 +27,6 @@ TEXT_FIELDS = {
 }
 ID_FIELDS = {"LineItemId": "line_item_id", "CreativeId": "creative_id", "AdUnitId": "ad_unit_id"}
 TIME_FIELD = "Time"
-# Most files whose headers are shipped to every task instead of shuffled.
-MAX_BROADCAST_FILES = 200_000
 
 IMPRESSION_COLUMNS = [
     "file_name", "line_no", "event_time", "line_item_id", "creative_id", "ad_unit_id",
@@ -39,11 +37,12 @@ IMPRESSION_COLUMNS = [
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Line table of plain or gzip delivery files under a path or glob.
 
-    A gzip file cannot be split, so each file is one task anyway; reading it
-    whole gives exact line numbers.
+    ``file_name`` is the file's full path, so files of the same name in two
+    folders stay apart.  A gzip file cannot be split, so each file is one task
+    anyway; reading it whole gives exact line numbers.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.split("value", "\r?\n", -1).alias("arr")
+        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\r?\n", -1).alias("arr")
     )
     lines = files.select("file_name", F.size("arr").alias("n"), F.posexplode("arr").alias("pos", "line"))
     # A final line ending leaves one empty piece that is not a line.
@@ -67,7 +66,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def with_headers(lines: DataFrame) -> DataFrame:
     """Lines joined to their file's header facts; header lines flagged."""
-    heads = broadcast_bounded(file_headers(lines), MAX_BROADCAST_FILES)
+    heads = broadcast_bounded(file_headers(lines))
     joined = lines.join(heads, "file_name")
     fields = F.split("line", F.col("_pattern"), -1)
     return joined.select(

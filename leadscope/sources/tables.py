@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,7 +54,4 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work folder for one run's tables."""
-    path = f"{work_root(spark)}/leadscope/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/leadscope/{purpose}/{uuid.uuid4().hex}"

@@ -59,3 +59,11 @@ def test_no_positive_fails_clearly():
 
     with pytest.raises(smp.NoPositivesError):
         smp.class_rates(10, 0)
+
+
+def test_poisson_copies_keep_mean_and_variance_at_every_rate(spark):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("user_id"), F.lit("1").alias("metro_id"), F.lit(1).alias("label"))
+    for rate in (5.0, 500.0, 5_000.0):
+        got = smp.rebalance_classes_sampled(rows, rate, 0.5).agg(F.avg("copies").alias("m"), F.variance("copies").alias("v")).first()
+        assert abs(got["m"] - rate) < 5 * (rate / 20_000) ** 0.5
+        assert abs(got["v"] / rate - 1) < 0.06

@@ -51,15 +51,33 @@ def test_fit_matches_brute_force(spark, small_dir):
     assert np.count_nonzero(want) > 0
 
 
-def test_stopped_fit_resumes_to_same_weights(spark, small_dir, tmp_path):
+def test_stopped_fit_resumes_where_it_ended(spark, small_dir, tmp_path, monkeypatch):
     inp, rows = _train_rows(spark, small_dir)
     state = str(tmp_path / "state")
     trn.fit_l1_logistic(rows, inp.vector_size, state_path=state, stop_after=37)
-    resumed = trn.fit_l1_logistic(rows, inp.vector_size, state_path=state)
     whole = trn.fit_l1_logistic(rows, inp.vector_size)
+    passes = []
+    gradient = trn._gradient
+    monkeypatch.setattr(trn, "_gradient", lambda *a, **b: passes.append(1) or gradient(*a, **b))
+    resumed = trn.fit_l1_logistic(rows, inp.vector_size, state_path=state)
+    assert len(passes) <= trn.ITERATIONS - 37
     assert np.allclose(resumed[0], whole[0], atol=1e-12)
 
 
+def test_state_of_other_rows_is_not_resumed(spark, tmp_path):
+    def rows(flip, models):
+        data = [(m, [i % 2], (i + flip) % 2, 3) for m in models for i in range(8)]
+        return spark.createDataFrame(data, "model_id int, feature_idx array<int>, label int, copies int")
+
+    state = str(tmp_path / "state")
+    first = trn.fit_l1_logistic(rows(0, [0]), 2, state_path=state)
+    second = trn.fit_l1_logistic(rows(1, [0, 7]), 2, state_path=state)
+    fresh = trn.fit_l1_logistic(rows(1, [0, 7]), 2)
+    assert np.allclose(first[0], -second[0])
+    assert np.allclose(second[0], fresh[0]) and np.allclose(second[7], fresh[7])
+    assert np.abs(second[7]).min() > 0.5
+
+
 def test_converged_fit_reaches_optimum(spark, small_dir):
     inp, rows = _train_rows(spark, small_dir)
     w = trn.fit_converged(rows, inp.vector_size)

@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from leadscope.operators.joins import broadcast_bounded
+from leadscope.operators.metros import metro_name_conflicts
 from leadscope.functions import segment_tokens, user_id
 from leadscope.operators import models as mdl
 from leadscope.operators import profiles as prof
@@ -143,3 +145,27 @@ def test_raw_log_files_round_trip(spark, tmp_path):
     assert rows[0]["event_time"].replace(tzinfo=None) == dt.datetime(2026, 3, 9, 1, 2, 3)
     q = {r["line_no"]: (r["reason"], r["n_fields"]) for r in lf.quarantine(classified).collect()}
     assert q == {5: ("field_count", 2), 6: ("empty", 0)}
+
+
+def test_files_of_the_same_name_keep_their_own_rows(spark, tmp_path):
+    from leadscope.sources import log_files as lf
+
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0.log").write_text(f"Time^LineItemId\n2026-03-09-01:02:03^{len(folder)}\n")
+    lines = lf.read_log_files(spark, str(tmp_path / "*"))
+    assert lf.parsed_rows(lf.classify_lines(lines)).count() == 2
+
+
+def test_lookups_follow_their_table(spark, tmp_path):
+    path = str(tmp_path / "lookup")
+    spark.range(1).write.parquet(path)
+    assert broadcast_bounded(spark.read.parquet(path)).count() == 1
+    spark.range(3).write.mode("overwrite").parquet(path)
+    assert broadcast_bounded(spark.read.parquet(path)).count() == 3
+
+
+def test_metro_names_and_ids_in_conflict(spark):
+    rows = spark.createDataFrame([("A", "1"), ("A", "1"), ("B", "1"), ("B", "2"), ("C", "3")], "metro string, metro_id string")
+    got = {tuple(r[:2]): (r["others"], r["n_rows"]) for r in metro_name_conflicts(rows).collect()}
+    assert got == {("id_with_many_names", "1"): (["A", "B"], 3), ("name_with_many_ids", "B"): (["1", "2"], 2)}
