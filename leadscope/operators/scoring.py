@@ -1,10 +1,9 @@
 """Scoring profiles with stored models.
 
-A model set is turned into one row per model holding two maps: segment-id
-text to slot, and slot to weight.  Profiles join that table on model_id
-(broadcast, bounded by the model set's size) and the score is a
-higher-order expression over the profile's tokens, so scoring adds no
-shuffle beyond the profile aggregation itself.
+A profile's tokens are looked up one by one in the model set, by a hash join on
+model and token, so the work per token doesn't depend on the size of the
+catalog.  The hits come together again by profile; profiles aggregated by visitor
+and metro already lie together, so this adds no shuffle.
 """
 
 from __future__ import annotations
@@ -16,54 +15,40 @@ from leadscope.functions import sigmoid
 from leadscope.operators.joins import broadcast_bounded
 
 
-def model_maps(weights: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """Per model: ``tok2slot`` (id text -> slot) and ``slot2w`` (slot -> weight).
+def token_weights(weights: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+    """``model_id, token, slot, weight``: slot and weight of each id text in each model.
 
     ``weights`` holds (model_id, slot, segment_id, weight) of one model set.
-    Ids listed in ``roles`` never count.  Ids sharing a slot share its
-    weight, so a slot counts once however many of its ids a profile carries.
+    Ids listed in ``roles`` never count.  Ids sharing a slot share its weight, and
+    an id in several slots takes the highest.
     """
     w = weights.select("model_id", "slot", "segment_id", "weight")
     if roles is not None:
         w = w.join(roles.select("segment_id").distinct(), "segment_id", "left_anti")
-    tok = w.groupBy("model_id", F.col("segment_id").cast("string").alias("token")).agg(
-        F.max("slot").alias("slot")
-    )
+    tokens = w.groupBy("model_id", F.col("segment_id").cast("string").alias("token")).agg(F.max("slot").alias("slot"))
     slots = w.groupBy("model_id", "slot").agg(F.max("weight").alias("weight"))
-    tok_maps = tok.groupBy("model_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("token", "slot"))).alias("tok2slot")
-    )
-    slot_maps = slots.groupBy("model_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("slot2w")
-    )
-    return tok_maps.join(slot_maps, "model_id")
+    return tokens.join(slots, ["model_id", "slot"]).select("model_id", "token", "slot", "weight")
 
 
-def margin(tokens: F.Column | str, tok2slot: F.Column | str = "tok2slot", slot2w: F.Column | str = "slot2w") -> F.Column:
-    """Sum of slot weights over the distinct slots that the tokens hit."""
-    t2s = F.col(tok2slot) if isinstance(tok2slot, str) else tok2slot
-    s2w = F.col(slot2w) if isinstance(slot2w, str) else slot2w
-    toks = F.col(tokens) if isinstance(tokens, str) else tokens
-    hit = F.array_distinct(
-        F.filter(F.transform(toks, lambda t: F.try_element_at(t2s, t)), lambda s: s.isNotNull())
-    )
-    return F.aggregate(
-        hit, F.lit(0.0).cast("double"), lambda acc, s: acc + F.coalesce(F.try_element_at(s2w, s), F.lit(0.0))
-    )
+def score_with(profiles: DataFrame, sets: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Replace ``segments`` by scores under one or more model sets.
 
-
-def score_routed(profiles: DataFrame, maps: DataFrame, tokens: str = "segments") -> DataFrame:
-    """Add ``score`` to profiles carrying ``model_id`` and a token array.
-
-    score = 1 / (1 + exp(-s)); a profile hitting no weighted slot scores
-    exactly 0.5.
+    ``sets`` maps each column of ``profiles`` that names a model to the column
+    for its score and to the set's ``token_weights``.  The other columns must tell
+    profiles apart.  score = 1 / (1 + exp(-s)), where s sums the weights of the
+    distinct slots hit; a profile hitting no weighted slot scores exactly 0.5.
     """
-    small = broadcast_bounded(maps)
-    s = F.coalesce(margin(F.col(tokens)), F.lit(0.0))
-    return (
-        profiles.join(small, "model_id", "left")
-        .withColumn("score", sigmoid(s))
-        .drop("tok2slot", "slot2w")
-    )
-
-
+    carried = [c for c in profiles.columns if c != "segments"]
+    rows = profiles.select(*carried, F.explode_outer("segments").alias("token"))
+    for model, (score, weights) in sets.items():
+        hits = weights.select(F.col("model_id").alias(model), "token", F.struct("slot", "weight").alias(f"{score}_hit"))
+        rows = rows.join(broadcast_bounded(hits), [model, "token"], "left")
+    scores = [score for score, _ in sets.values()]
+    grouped = rows.groupBy(*carried).agg(*[F.array_sort(F.collect_set(f"{s}_hit")).alias(s) for s in scores])
+    total = {s: F.aggregate(s, F.lit(0.0), lambda acc, hit: acc + F.coalesce(hit["weight"], F.lit(0.0))) for s in scores}
+    return grouped.select(*carried, *[sigmoid(total[s]).alias(s) for s in scores])
+
+
+def score_routed(profiles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace ``segments`` by ``score`` under the model that ``model_id`` names."""
+    return score_with(profiles, {"model_id": ("score", weights)})

@@ -94,4 +94,4 @@ class Inputs:
         """Route (user_id, metro_id, segments) profiles to a model and score them."""
         routable = met.routable_models(self.resolved(impressions), self.model_weights, version)
         routed = met.route_model(profiles, routable)
-        return sc.score_routed(routed, sc.model_maps(self.model_set(version), self.roles))
+        return sc.score_routed(routed, sc.token_weights(self.model_set(version), self.roles))

@@ -165,11 +165,11 @@ def predict_class(spark: SparkSession, folder: str, version: str = CURRENT_VERSI
     data = TrainingData(inp)
     test = data.split().where(F.col("split") == "test")
     pairs = _prediction_pairs(inp, test, version)
-    maps = broadcast_bounded(sc.model_maps(inp.model_set(version), inp.roles))
-    scored = pairs.join(maps, "model_id", "left").withColumn(
-        "predicted", (sigmoid(F.coalesce(sc.margin("segments"), F.lit(0.0))) > 0.5).cast("int")
+    scored = sc.score_routed(
+        pairs.select("model_id", *KEY, "label", "copies", "segments"),
+        sc.token_weights(inp.model_set(version), inp.roles),
     )
-    return scored.select("model_id", *KEY, "label", "copies", "predicted")
+    return scored.select("model_id", *KEY, "label", "copies", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
 def accuracy_by_model(predictions: DataFrame) -> DataFrame:

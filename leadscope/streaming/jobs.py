@@ -92,17 +92,16 @@ def current_profiles(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_scores(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, output: str,
-                  routable: DataFrame, maps: DataFrame, files_per_batch: int = 20) -> None:
+                  routable: DataFrame, weights: DataFrame, files_per_batch: int = 20) -> None:
     """Keep scores current: each batch re-scores the profiles whose token sets changed.
 
-    ``routable`` (metro ids with their own model) and ``maps`` (the model
-    set as lookup maps) are small static tables joined by broadcast.
+    ``routable`` (metro ids with their own model) and ``weights`` (the model
+    set's token weights) are small static tables.
     """
-    routable = F.broadcast(routable.persist())
-    maps = F.broadcast(maps.persist())
+    routable, weights = routable.persist(), weights.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = sc.score_routed(met.route_model(batch, routable), maps)
+        scored = sc.score_routed(met.route_model(batch, routable), weights)
         write_batch(scored.select(*PROFILE_KEY, "model_id", "score"), output, batch_id)
 
     _run(_profile_stream(spark, landing, schema, files_per_batch), checkpoint, handle, "update")

@@ -63,7 +63,7 @@ def test_score_counts_a_shared_slot_once(spark):
         [("a", "1", ["10", "11"], 0), ("b", "1", ["012", "99"], 0), ("c", "1", ["10", "12"], 0)],
         "user_id string, metro_id string, segments array<string>, model_id int",
     )
-    got = {r["user_id"]: r["score"] for r in sc.score_routed(profiles, sc.model_maps(weights, roles)).collect()}
+    got = {r["user_id"]: r["score"] for r in sc.score_routed(profiles, sc.token_weights(weights, roles)).collect()}
     assert abs(got["a"] - 1 / (1 + 2.718281828459045 ** -0.5)) < 1e-12
     assert got["b"] == 0.5
     assert abs(got["c"] - 1 / (1 + 2.718281828459045 ** 1.5)) < 1e-12
