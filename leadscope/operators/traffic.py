@@ -247,38 +247,42 @@ def dedupe_impressions(impressions: DataFrame) -> DataFrame:
     return impressions.dropDuplicates()
 
 
-def known_tokens(lookup: DataFrame, limit: int = 1_000_000) -> list[str]:
-    """Decimal texts of the cleaned catalog's ids; the catalog is small and checked."""
-    rows = lookup.where("in_catalog").select("token").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("catalog too large to inline as a token set")
-    return [r["token"] for r in rows]
+def unknown_token_rows(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per delivery file, the rows with at least one token that is not a catalog id's decimal text."""
+    # Rows are numbered first: in one select, explode would number each token instead.
+    numbered = impressions.select("file_name", "audience_segment_ids", F.monotonically_increasing_id().alias("_row"))
+    tokens = numbered.select("file_name", "_row", F.explode(segment_tokens("audience_segment_ids")).alias("token"))
+    unknown = tokens.join(lookup.where("in_catalog").select("token"), "token", "left_anti")
+    return unknown.groupBy("file_name").agg(F.count_distinct("_row").alias("unknown_token_rows"))
 
 
-def log_quality_report(impressions: DataFrame, known: list[str]) -> DataFrame:
+def log_quality_report(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per delivery file: rows, distinct rows and counts of anonymous, null-targeting,
     segment-less, bad-metro, unknown-token and late rows.
 
     Identical rows have identical flags, so one aggregation by the whole row
-    (with its multiplicity) feeds a second, small one by file: two shuffles,
-    no joins.  ``known`` is the catalog's id texts, tested as a hash set.
+    (with its multiplicity) feeds a second, small one by file.  Unknown tokens
+    are found by joining the rows' tokens with the catalog ``lookup``.
     """
     cols = impressions.columns
     grouped = impressions.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     toks = segment_tokens("audience_segment_ids")
-    unknown = F.exists(toks, lambda t: ~t.isin(known)) if known else F.size(toks) > 0
     c = F.col("_c")
 
     def rows_where(cond: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("bigint")
 
-    return grouped.groupBy("file_name").agg(
+    report = grouped.groupBy("file_name").agg(
         F.sum(c).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         rows_where(_visitor() == "").alias("anonymous"),
         rows_where(F.col("custom_targeting").isNull()).alias("null_targeting"),
         rows_where(F.size(toks) == 0).alias("no_segments"),
         rows_where(~digits_only("metro_id")).alias("bad_metro_id"),
-        rows_where(unknown).alias("unknown_token_rows"),
         rows_where(F.col("event_time") < file_hour("file_name")).alias("late_rows"),
     )
+    unknown = unknown_token_rows(impressions, lookup).withColumnRenamed("file_name", "_file")
+    return report.join(unknown, F.col("file_name").eqNullSafe(F.col("_file")), "left").select(
+        "file_name", "n_rows", "distinct_rows", "anonymous", "null_targeting", "no_segments", "bad_metro_id",
+        F.coalesce("unknown_token_rows", F.lit(0)).cast("bigint").alias("unknown_token_rows"), "late_rows",
+    )

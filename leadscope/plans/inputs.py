@@ -12,19 +12,27 @@ from leadscope.operators import metros as met
 from leadscope.operators import profiles as prof
 from leadscope.operators import scoring as sc
 from leadscope.operators.joins import broadcast_bounded
+from leadscope.sources.model_store import read_models
 from leadscope.sources.tables import read_table
 
 # Model set used for scoring unless a caller picks another.
 CURRENT_VERSION = "v2"
 PREVIOUS_VERSION = "v1"
+# Version name that the training job gives the models it stores.
+TRAINED_VERSION = "trained"
 
 
 class Inputs:
-    """Lazily read tables of one folder plus the derivations most jobs share."""
+    """Lazily read tables of one folder plus the derivations most jobs share.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``models`` is the path of a model store to score with, such as the training
+    job's ``<output>/models``; without it the folder's model table is used.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, models: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.models = models
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -47,7 +55,7 @@ class Inputs:
 
     @cached_property
     def model_weights(self) -> DataFrame:
-        return self.table("model_weights")
+        return read_models(self.spark, self.models) if self.models else self.table("model_weights")
 
     @cached_property
     def log_lines(self) -> DataFrame:

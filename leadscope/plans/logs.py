@@ -49,9 +49,12 @@ def quarantine_log_lines(spark: SparkSession, folder: str, output: str | None =
 
 
 def score_new_log_files(spark: SparkSession, folder: str, version: str = CURRENT_VERSION,
-                        output: str | None = None) -> DataFrame:
-    """Whole scoring job on a new day's raw files: parse, profile, route, score, write."""
-    inp = Inputs(spark, folder)
+                        output: str | None = None, models: str | None = None) -> DataFrame:
+    """Whole scoring job on a new day's raw files: parse, profile, route, score, write.
+
+    ``models`` names a model store to use instead of the folder's model table.
+    """
+    inp = Inputs(spark, folder, models)
     out = output or fresh_path(spark, "score_new_logs")
     rows, _ = ingest_lines(spark, inp.log_lines, out)
     profiles = prof.user_segment_profiles(rows)

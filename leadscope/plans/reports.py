@@ -105,7 +105,7 @@ def dedupe_impressions(spark: SparkSession, folder: str, output: str | None = No
 def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file, counts of problem rows to vet a day before training."""
     inp = Inputs(spark, folder)
-    return tr.log_quality_report(inp.impressions, tr.known_tokens(inp.lookup))
+    return tr.log_quality_report(inp.impressions, inp.lookup)
 
 
 def approx_daily_visitors_by_metro(spark: SparkSession, folder: str) -> DataFrame:

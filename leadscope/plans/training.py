@@ -13,9 +13,11 @@ from leadscope.operators import models as mdl
 from leadscope.operators import sampling as smp
 from leadscope.operators import scoring as sc
 from leadscope.operators import training as trn
+from leadscope.operators.catalog import check_catalog_for_training
 from leadscope.operators.joins import broadcast_bounded
 from leadscope.operators.profiles import KEY
-from leadscope.plans.inputs import CURRENT_VERSION, Inputs
+from leadscope.plans.inputs import CURRENT_VERSION, TRAINED_VERSION, Inputs
+from leadscope.plans.scoring import score_visitors
 from leadscope.sources.model_store import publish_models, read_models
 from leadscope.sources.tables import fresh_path, write_table
 
@@ -51,7 +53,9 @@ class TrainingData:
         """Train rows tagged with model_id: 0 for all, plus the metro's id for major metros.
 
         A row trains metro model m when its metro_id text is m's decimal text.
+        Warns of catalog slots that several segment ids share.
         """
+        check_catalog_for_training(self.inp.raw_catalog)
         train = self.split().where(F.col("split") == "train").select("metro_id", "feature_idx", "label", "copies")
         parts = []
         if global_model:
@@ -73,10 +77,9 @@ class TrainingData:
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Examples, positives and the per-class resampling rates (fails without positives)."""
-    data = TrainingData(Inputs(spark, folder))
-    pr, nr = data.rates
+    n, p = smp.class_counts(Inputs(spark, folder).profiles())
     return spark.createDataFrame(
-        [(data.n, data.p, pr, nr)], "n bigint, p bigint, positive_rate double, negative_rate double"
+        [(n, p, *smp.class_rates(n, p))], "n bigint, p bigint, positive_rate double, negative_rate double"
     )
 
 
@@ -199,16 +202,13 @@ def train_lead_models(spark: SparkSession, folder: str, output: str | None = Non
     coefficient document per model).  Returns the accuracy report joined
     with each model's size.
     """
-    from leadscope.operators.catalog import check_catalog_for_training
-
     inp = Inputs(spark, folder)
     out = output or fresh_path(spark, "training")
-    check_catalog_for_training(inp.raw_catalog)
     data = TrainingData(inp)
     rows = data.model_rows()
     weights = trn.fit_l1_logistic(rows, inp.vector_size, iterations=iterations, state_path=f"{out}/fit_state")
     table = trn.weights_table(spark, weights, inp.slot_index)
-    publish_models(table.withColumn("version", F.lit("trained")).withColumn("trained_at", F.current_timestamp()),
+    publish_models(table.withColumn("version", F.lit(TRAINED_VERSION)).withColumn("trained_at", F.current_timestamp()),
                    f"{out}/models")
     models = read_models(spark, f"{out}/models").select("model_id", "slot", "segment_id", "weight")
 
@@ -230,3 +230,13 @@ def train_lead_models(spark: SparkSession, folder: str, output: str | None = Non
     mdl.write_json_exports(mdl.export_coefficients_json(models, inp.slot_index), f"{out}/json")
     sizes = models.groupBy("model_id").agg(F.count(F.when(F.col("weight") != 0, 1)).alias("nonzero"))
     return spark.read.parquet(f"{out}/accuracy").join(sizes, "model_id", "right")
+
+
+def train_and_score_visitors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train every lead model, then score each visitor profile with the models just stored.
+
+    ``output`` receives what the training job writes, and the scores as ``scores``.
+    """
+    out = output or fresh_path(spark, "train_and_score")
+    train_lead_models(spark, folder, out)
+    return score_visitors(spark, folder, TRAINED_VERSION, f"{out}/scores", models=f"{out}/models")

@@ -15,15 +15,9 @@ MODEL_COLUMNS = ["version", "slot", "segment_id", "weight", "trained_at", "model
 
 def publish_models(update: DataFrame, store_path: str, *, replace_store: bool = False) -> None:
     """Merge ``update`` into the store by model_id (or replace the store when asked)."""
-    spark = update.sparkSession
     rows = update.select(*[c for c in MODEL_COLUMNS if c in update.columns])
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key, "static")
-    spark.conf.set(mode_key, "static" if replace_store else "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("model_id").parquet(store_path)
-    finally:
-        spark.conf.set(mode_key, previous)
+    overwrite = "static" if replace_store else "dynamic"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("model_id").parquet(store_path)
 
 
 def read_models(spark: SparkSession, store_path: str) -> DataFrame:

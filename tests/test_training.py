@@ -95,3 +95,32 @@ def test_metro_models_train_on_own_rows_only(spark, small_dir):
     resolved = {r["metro_id"] for r in inp.resolved().collect()}
     assert {r["model_id"] for r in models.select("model_id").distinct().collect()} <= resolved
     assert models.where(F.col("model_id") == 0).count() == 0
+
+
+def test_gradient_is_the_same_over_any_partitions(spark, monkeypatch):
+    monkeypatch.setattr(trn, "BLOCK", 3)
+    rows = [(m, [i % 5, 5 + i % 2], i % 3 % 2, float(i)) for m in (0, 7) for i in range(40)]
+    df = spark.createDataFrame(rows, "model_id int, feature_idx array<int>, label int, c double")
+    weights = {0: np.linspace(-1, 1, 7), 7: np.linspace(1, 0, 7)}
+    want = {m: np.zeros(7) for m in weights}
+    for m, idx, label, c in rows:
+        want[m][idx] += c * (1 / (1 + math.exp(-weights[m][idx].sum())) - label)
+    for parts in (1, 9, 70):
+        got = trn._gradient(df.repartition(parts), [0, 7], weights, 7, all_models=True)
+        assert all(np.allclose(got[m], want[m], atol=1e-9) for m in want)
+
+
+def test_scoring_uses_the_models_just_trained(spark, small_dir, tmp_path):
+    out = str(tmp_path / "run")
+    scores = training.train_and_score_visitors(spark, small_dir, out).toPandas()
+    weights = {}
+    for r in spark.read.parquet(f"{out}/models").collect():
+        weights.setdefault(r["model_id"], {})[str(r["segment_id"])] = (r["slot"], r["weight"])
+    inp = Inputs(spark, small_dir)
+    barred = {str(r["segment_id"]) for r in inp.roles.collect()}
+    profiles = {(r["user_id"], r["metro_id"]): r["segments"] for r in inp.profiles().collect()}
+    assert len(scores) == len(profiles) and scores["score"].nunique() > 1
+    for r in scores.itertuples():
+        model = weights[r.model_id]
+        hit = dict(model[t] for t in profiles[r.user_id, r.metro_id] if t in model and t not in barred)
+        assert abs(r.score - 1 / (1 + math.exp(-sum(hit.values())))) < 1e-9
