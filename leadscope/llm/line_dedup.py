@@ -1,10 +1,10 @@
-"""Line dedup by content-defined chunks: remove multi-line passages that other documents already hold.
+"""Line dedup: remove multi-line passages that stand earlier in the corpus.
 
-A document's lines are cut into chunks where a hash rolling over two adjacent
-lines hits a fixed pattern.  The cut depends only on those two lines, so a
-passage is chunked alike wherever it stands, whatever surrounds it.  Chunks of
-two lines or more that occur again are removed, except at their first place
-(smallest ``doc_id``).  All steps are DataFrame expressions and joins.
+The unit of comparison is a pair of neighbouring lines; blank lines don't count
+as neighbours.  A passage of two lines or more repeats exactly where all its pairs
+do, so it is found whole, whatever its length and whatever surrounds it.  Both
+lines of a pair are removed, except at the pair's first place (smallest
+``doc_id``).  All steps are DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from leadscope.llm.tables import ROW_KEY, WorkFolder, keyed, work_folder
 
-# One in CUT_EVERY line pairs is a boundary.
-CUT_EVERY = 3
-MIN_LINES = 2
+PAIR = ["pair_a", "pair_b"]
 
 
 def let(value: Column, body) -> Column:
@@ -24,76 +22,56 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def chunk_starts(lines: Column) -> Column:
-    """Zero-based numbers of the lines at which chunks start, then the number of lines."""
-
-    def cuts(hashes: Column) -> Column:
-        inner = F.sequence(F.lit(1), F.size(hashes) - 1)
-        found = F.filter(inner, lambda i: F.pmod(F.xxhash64(F.slice(hashes, i, 2)), F.lit(CUT_EVERY)) == 0)
-        found = F.when(F.size(hashes) > 1, found).otherwise(F.array().cast("array<int>"))
-        return F.concat(F.array(F.lit(0)), found, F.array(F.size(hashes)))
-
-    return let(F.transform(lines, lambda line: F.xxhash64(line)), cuts)
-
-
-def chunks(lines: Column) -> Column:
-    """Chunks of at least two lines as structs: first line ``at``, ``size`` and ``body``, the joined lines."""
-
-    def spans(starts: Column) -> Column:
-        pairs = F.zip_with(
-            F.slice(starts, 1, F.size(starts) - 1),
-            F.slice(starts, 2, F.size(starts) - 1),
-            lambda a, b: F.struct(a.alias("at"), (b - a).alias("size")),
+def line_pairs(text: Column) -> Column:
+    """Neighbouring lines as structs: their zero-based numbers ``at`` and ``to``, and 128 bits that identify their texts."""
+
+    def hashed(line: Column, i: Column) -> Column:
+        one, two = F.xxhash64(line), F.xxhash64(F.lit(7), line)
+        return F.struct(i.alias("at"), one.alias("one"), two.alias("two"), line.rlike(r"\S").alias("filled"))
+
+    def pairs(lines: Column) -> Column:
+        n = F.greatest(F.size(lines) - 1, F.lit(0))
+        return F.zip_with(
+            F.slice(lines, F.lit(1), n),
+            F.slice(lines, F.lit(2), n),
+            lambda a, b: F.struct(
+                a["at"].alias("at"),
+                b["at"].alias("to"),
+                F.xxhash64(a["one"], b["one"]).alias("pair_a"),
+                F.xxhash64(a["two"], b["two"]).alias("pair_b"),
+            ),
         )
-        return F.filter(pairs, lambda span: span["size"] >= MIN_LINES)
 
-    def with_body(span: Column) -> Column:
-        body = F.array_join(F.slice(lines, span["at"] + 1, span["size"]), "\n")
-        return F.struct(span["at"].alias("at"), span["size"].alias("size"), body.alias("body"))
+    return let(F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["filled"]), pairs)
 
-    return F.transform(let(chunk_starts(lines), spans), with_body)
 
-
-def split_lines(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-
-
-def repeated_chunks(documents: DataFrame, work: WorkFolder) -> DataFrame:
-    """Chunks to remove: row key, first line ``at`` and ``size``.
-
-    Chunk hashes find the repeats; then only the repeated chunks' texts are
-    fetched and compared byte by byte with the text at the first place.
-    """
+def repeated_pairs(documents: DataFrame, work: WorkFolder) -> DataFrame:
+    """Line pairs to remove: row key and ``removed``, the pairs' line numbers ``at`` and ``to`` in order."""
     place = F.struct("doc_id", *ROW_KEY, "at")
-    occurrences = work.save(
-        split_lines(documents)
-        .select("doc_id", *ROW_KEY, F.explode(chunks(F.col("lines"))).alias("chunk"))
-        .where(F.trim(F.col("chunk.body")) != "")
-        .select("doc_id", *ROW_KEY, "chunk.at", "chunk.size", F.xxhash64("chunk.body").alias("hash")),
-        "occurrences",
-    )
+    pairs = work.save(documents.select("doc_id", *ROW_KEY, F.inline(line_pairs(F.col("text")))), "pairs")
     repeated = work.save(
-        occurrences.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        pairs.groupBy(*PAIR).agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(F.col("first") < F.col("last"))
-        .select("hash", "first"),
+        .select(*PAIR, "first"),
         "repeated",
     )
-    wanted = (
-        occurrences.join(repeated, "hash")
-        .select(*ROW_KEY, "at", "size", "hash", (place == F.col("first")).alias("is_first"))
-        .distinct()
+    return (
+        pairs.join(repeated, PAIR)
+        .where(place > F.col("first"))
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("at", "size", "hash", "is_first")).alias("wanted"))
-    )
-    texts = work.save(
-        split_lines(documents.select("text", *ROW_KEY).join(wanted, ROW_KEY))
-        .select(*ROW_KEY, "lines", F.explode("wanted").alias("w"))
-        .select(*ROW_KEY, "w.*", F.array_join(F.slice("lines", F.col("w.at") + 1, F.col("w.size")), "\n").alias("body")),
-        "texts",
+        .agg(F.array_sort(F.collect_set(F.struct("at", "to"))).alias("removed"))
     )
-    first = texts.where("is_first").select("hash", F.col("body").alias("first_body")).distinct()
-    same = texts.where("not is_first").join(first, "hash").where(F.col("body") == F.col("first_body"))
-    return same.select(*ROW_KEY, "at", "size").distinct()
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines from ``at`` to ``to`` of each removed pair."""
+
+    def gaps(lines: Column) -> Column:
+        ends = F.concat(F.array(F.lit(-1)), F.transform(removed, lambda pair: pair["to"]))
+        starts = F.concat(F.transform(removed, lambda pair: pair["at"]), F.array(F.size(lines)))
+        return F.zip_with(ends, starts, lambda end, start: F.slice(lines, end + 2, F.greatest(start - end - 1, F.lit(0))))
+
+    return F.array_join(F.flatten(let(F.split(text, "\n"), gaps)), "\n")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -105,17 +83,6 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     documents = keyed(docs)
     with work_folder(docs.sparkSession, "line-dedup") as work:
-        removed = (
-            repeated_chunks(documents, work)
-            .groupBy(*ROW_KEY)
-            .agg(F.collect_list(F.struct("at", "size")).alias("removed"))
-            .checkpoint()
-        )
-
-    def stays(_, i: Column) -> Column:
-        return ~F.exists("removed", lambda chunk: (i >= chunk["at"]) & (i < chunk["at"] + chunk["size"]))
-
-    cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
-    )
+        removed = repeated_pairs(documents, work).checkpoint()
+    cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("removed")))
     return documents.join(removed, ROW_KEY, "left").select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")

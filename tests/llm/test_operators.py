@@ -121,7 +121,20 @@ def test_repeated_passages(spark):
     for i in (1, 2, 3):
         left = got[i]["text"].split("\n")
         assert set(lines(10 + i, 6 + i) + lines(30 + i, 5)) <= set(left)
-        assert len(set(left) & set(shared)) < 20
+        assert not set(left) & set(shared)
+
+
+def test_short_repeated_passages_go_completely(spark):
+    lines = lambda seed, n: [" ".join(prose(seed * 100 + i, 8)) for i in range(n)]
+    passages = {n: lines(n, n) for n in (2, 3, 4, 5)}
+    docs = [(n, "\n".join(lines(10 + n, 3) + passages[n] + lines(20 + n, 3))) for n in passages]
+    own = {10 + n: (lines(30 + n, 2), lines(40 + n, 1)) for n in passages}
+    docs += [(10 + n, "\n".join(own[10 + n][0] + passages[n] + own[10 + n][1])) for n in passages]
+    docs += [(30, "\n\n".join(["own", *passages[3], passages[5][2], "end"])), (31, docs[0][1])]
+    got = by_id(line_dedup.drop_repeated_chunks(table(spark, docs)))
+    assert all(got[n]["text"] == text for n, text in docs[:4])
+    assert all(got[i]["text"] == "\n".join(before + after) for i, (before, after) in own.items())
+    assert got[30]["text"] == "\n".join(["own", "", "", passages[5][2], "", "end"]) and got[31]["text"] == ""
 
 
 def test_tokens_equal_the_public_encoder(spark, documents):
