@@ -59,13 +59,32 @@ def parsed(text: str | None) -> tuple[object, bool]:
         return text, False
 
 
-def link(calls: DataFrame, results: DataFrame) -> DataFrame:
+def distinct_messages(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every distinct call and result with its number ``n`` of equal rows, and whether it ``can_link``."""
+    calls = calls.select(*LINK, "turn", F.struct("turn", "name", "arguments", "needs").alias("call"))
+    results = results.select(*LINK, "turn", F.struct("turn", "content").alias("result"))
+    both = calls.unionByName(results, allowMissingColumns=True)
+    can_link = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull() & F.col("turn").isNotNull()
+    return both.groupBy(*LINK, "turn", "call", "result").agg(F.count("*").alias("n")).withColumn("can_link", can_link)
+
+
+def link(messages: DataFrame) -> DataFrame:
     """One row per call identifier of a conversation, with its first call, first result and their numbers."""
-    called = calls.groupBy(*LINK).agg(
-        F.min(F.struct("turn", "name", "arguments", "needs")).alias("call"), F.count("*").alias("n_calls")
+    number = lambda kind: F.coalesce(F.sum(F.when(F.col(kind).isNotNull(), F.col("n"))), F.lit(0))
+    return messages.where("can_link").groupBy(*LINK).agg(
+        F.min("call").alias("call"), F.min("result").alias("result"), number("call").alias("n_calls"), number("result").alias("n_results")
     )
-    answered = results.groupBy(*LINK).agg(F.min(F.struct("turn", "content")).alias("result"), F.count("*").alias("n_results"))
-    return called.join(answered, LINK, "full").fillna(0, ["n_calls", "n_results"])
+
+
+def joined_messages(messages: DataFrame, linked: DataFrame) -> DataFrame:
+    """The messages to write: first calls with the first results, and all other calls and results by themselves."""
+    firsts = linked.withColumnsRenamed({"call": "first_call", "result": "first_result"})
+    is_first = F.coalesce(F.col("call") == F.col("first_call"), F.lit(False))
+    is_joined = F.coalesce((F.col("result") == F.col("first_result")) & (F.col("n_calls") > 0), F.lit(False))
+    result = F.when(is_first, F.col("first_result")).otherwise(F.col("result"))
+    rest = ["level", "n_calls", "n_results", "can_link"]
+    found = messages.where("can_link").join(firsts, LINK).where(~is_joined).select(*LINK, "turn", "call", result.alias("result"), *rest)
+    return found.unionByName(messages.where("not can_link").drop("n"), allowMissingColumns=True)
 
 
 def levels(calls: DataFrame, work: WorkFolder) -> DataFrame:
@@ -94,8 +113,18 @@ def levels(calls: DataFrame, work: WorkFolder) -> DataFrame:
     return settled if settled is not None else nodes.withColumn("level", F.lit(0))
 
 
+def link_problems(row: dict) -> list[str]:
+    """What is wrong between the calls and results of a message's identifier."""
+    found = [f"no {kind}" for kind in ("call", "result") if not row[f"n_{kind}s"]]
+    if row["is_call"] and row["result_turn"] is not None and row["result_turn"] < row["turn"]:
+        found.append("result before call")
+    if row["n_calls"] and row["level"] is None:
+        found.append("needs form a cycle")
+    return found + [f"repeated {kind}" for kind in ("call", "result") if row[f"n_{kind}s"] > 1]
+
+
 def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call identifier, ready to be written in the order ``conv_id, level, turn, call_id``.
+    """One row per call with its result, ready to be written in the order ``conv_id, level, turn, call_id``.
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON) and ``needs``
     (identifiers of calls whose results it uses); ``results`` has ``conv_id, turn,
@@ -104,19 +133,21 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     ``message`` is the canonical JSON of the call with its result.  ``problems``
     lists what is wrong: a missing or repeated call or result, a result before its
     call, an unknown tool, arguments that aren't JSON or break the schema, or a
-    cycle of needs.  Rows without an identifier can't be linked and are left out
-    of the levels; of repeated calls or results the earliest counts.
+    cycle of needs.  Of repeated calls and results the earliest are linked; each
+    other one that differs has a row of its own, at the level of its identifier.
+    So has each call or result without an identifier or a turn, without a level.
     """
     with work_folder(calls.sparkSession, "tool-calls") as work:
-        linked = work.save(link(calls.where("conv_id is not null and call_id is not null"), results.where("conv_id is not null and call_id is not null")), "linked")
+        messages = work.save(distinct_messages(calls, results), "messages")
+        linked = work.save(link(messages), "linked")
         order = levels(linked.where("n_calls > 0"), work)
         schemas = tools.where("name is not null").groupBy("name").agg(F.min("schema").alias("schema"))
         rows = (
-            linked.join(order, LINK, "left")
-            .select(*LINK, "level", "call", "result", "n_calls", "n_results", F.col("call.name").alias("name"))
+            joined_messages(messages, linked.join(order, LINK, "left"))
+            .withColumn("name", F.col("call.name"))
             .join(schemas, "name", "left")
-            .select(*LINK, "level", "call.turn", "name", "call.arguments", "schema", "n_calls", "n_results",
-                    F.col("result.turn").alias("result_turn"), F.col("result.content").alias("content"))
+            .select(*LINK, "level", "turn", "name", "call.arguments", "schema", "n_calls", "n_results", "can_link",
+                    F.col("call").isNotNull().alias("is_call"), F.col("result.turn").alias("result_turn"), F.col("result.content").alias("content"))
         )
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,21 +156,17 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
                 for row in batch.to_pylist():
                     arguments, is_json = parsed(row["arguments"])
                     found = []
-                    if not row["n_calls"]:
-                        found.append("no call")
-                    elif row["schema"] is None:
-                        found.append("unknown tool")
-                    elif not is_json:
-                        found.append("arguments: not JSON")
+                    if row["is_call"]:
+                        if row["schema"] is None:
+                            found.append("unknown tool")
+                        elif not is_json:
+                            found.append("arguments: not JSON")
+                        else:
+                            found += schema_problems(arguments, json.loads(row["schema"]))
+                    if row["can_link"]:
+                        found += link_problems(row)
                     else:
-                        found += schema_problems(arguments, json.loads(row["schema"]))
-                    if not row["n_results"]:
-                        found.append("no result")
-                    elif row["n_calls"] and row["result_turn"] < row["turn"]:
-                        found.append("result before call")
-                    if row["n_calls"] and row["level"] is None:
-                        found.append("needs form a cycle")
-                    found += [f"repeated {kind}" for kind in ("call", "result") if row[f"n_{kind}s"] > 1]
+                        found.append("no turn" if row["conv_id"] is not None and row["call_id"] is not None else "no identifier")
                     messages.append(canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}))
                     problems.append(found)
                 columns = [batch[c] for c in ("conv_id", "call_id", "level", "turn")]

@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on small rows made up for the test."""
 
 import base64
+import json
 import os
 import random
 import re
@@ -204,7 +205,7 @@ def test_tool_calls_are_linked_and_ordered(spark):
         spark.createDataFrame(results, "conv_id int, turn int, call_id string, content string"),
         spark.createDataFrame(tools, "name string, schema string"),
     )
-    got = {r["call_id"]: r for r in got.collect()}
+    got = {r["call_id"]: r for r in got.orderBy(F.desc("turn")).collect()}
     assert [got[c]["level"] for c in "abcde"] == [0, 1, 2, None, None]
     assert got["a"]["message"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert got["a"]["problems"] == ["repeated result"]
@@ -212,6 +213,24 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert "unknown tool" in got["c"]["problems"] and "needs form a cycle" in got["d"]["problems"] and got["z"]["problems"] == ["no call"]
 
 
+def test_no_tool_message_is_lost(spark):
+    """The calls and results are made up for this test."""
+    calls = [(1, 1, "a", "x1"), (1, 1, "a", "x1"), (1, 1, "a", "x2"), (1, 4, "a", "x3"), (1, 5, None, "x4"), (None, 5, "a", "x5"), (1, None, "a", "x6")]
+    results = [(1, 2, "a", "y1"), (1, 3, "a", "y2"), (1, None, "a", "y3"), (1, 3, None, "y4"), (2, 3, "a", "y5"), (2, 4, "a", "y6")]
+    got = tool_calls.format_tool_calls(
+        spark.createDataFrame(calls, "conv_id int, turn int, call_id string, name string").selectExpr("*", "'{}' arguments", "array('b') needs"),
+        spark.createDataFrame(results, "conv_id int, turn int, call_id string, content string"),
+        spark.createDataFrame([(f"x{i}", "{}") for i in range(1, 7)], "name string, schema string"),
+    ).collect()
+    found = {(m["name"], m["result"]): r for r in got for m in [json.loads(r["message"])]}
+    repeated, alone = ["repeated call", "repeated result"], ["no call", "repeated result"]
+    expected = {("x1", "y1"): repeated, ("x2", None): repeated, ("x3", None): repeated, (None, "y2"): repeated}
+    expected |= {("x4", None): ["no identifier"], ("x5", None): ["no identifier"], ("x6", None): ["no turn"]}
+    expected |= {(None, "y3"): ["no turn"], (None, "y4"): ["no identifier"], (None, "y5"): alone, (None, "y6"): alone}
+    assert {key: r["problems"] for key, r in found.items()} == expected and len(got) == len(expected)
+    assert [found[key]["level"] for key in [("x1", "y1"), ("x2", None), ("x4", None), (None, "y5")]] == [0, 0, None, None]
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, label int")
