@@ -19,8 +19,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut multi-line passages that an earlier document holds."""
-    return line_dedup.drop_repeated_chunks(docs)
+    """Cut multi-line passages that an earlier document holds, and drop documents that consist of them."""
+    return line_dedup.drop_repeated_chunks(docs, keep_emptied=False)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

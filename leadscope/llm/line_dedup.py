@@ -74,15 +74,19 @@ def without_lines(text: Column, removed: Column) -> Column:
     return F.array_join(F.flatten(let(F.split(text, "\n"), gaps)), "\n")
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
     """Documents without the multi-line passages that stand earlier in the corpus.
 
-    All rows and columns stay; only ``text`` changes.  A document made wholly of
-    repeats keeps its row with an empty text.  Null texts stay null, and rows
-    repeated in id and text keep or lose the same lines.
+    All columns stay; only ``text`` changes.  A document made wholly of repeats
+    keeps its row with a blank text, or goes unless ``keep_emptied``; documents
+    that had no words stay either way.  Null texts stay null, and rows repeated
+    in id and text keep or lose the same lines.
     """
     documents = keyed(docs)
     with work_folder(docs.sparkSession, "line-dedup") as work:
         removed = repeated_pairs(documents, work).checkpoint()
     cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("removed")))
-    return documents.join(removed, ROW_KEY, "left").select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
+    left = documents.join(removed, ROW_KEY, "left").select("removed", F.col("row").withField("text", cleaned).alias("row"))
+    if not keep_emptied:
+        left = left.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S"))
+    return left.select("row.*")

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leadscope.llm import (
     byte_bpe,
     compression_rules,
@@ -138,6 +139,14 @@ def test_short_repeated_passages_go_completely(spark):
     assert got[30]["text"] == "\n".join(["own", "", "", passages[5][2], "", "end"]) and got[31]["text"] == ""
 
 
+def test_exact_copies_leave_no_rows(spark):
+    texts = ["\n".join(" ".join(prose(100 * seed + i, 12)) for i in range(n)) for seed, n in ((1, 1), (2, 2), (3, 9))]
+    docs = table(spark, [(10 * i + copy, text) for i, text in enumerate(texts) for copy in range(5)] + [(90, None), (91, "")])
+    for stage in (corpus_pipeline.line_dedup_stage, corpus_pipeline.near_duplicates):
+        docs = stage(spark, docs, "")
+    assert {i: r["text"] for i, r in by_id(docs).items()} == {0: texts[0], 10: texts[1], 20: texts[2], 90: None, 91: ""}
+
+
 def test_tokens_equal_the_public_encoder(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
