@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.llm.components import connected_components
-from leadscope.llm.tables import WorkFolder, keyed, work_folder
+from leadscope.llm.tables import ROW_KEY, WorkFolder, keyed, work_folder
 from leadscope.llm.words import SpanHash, Words, mix, split_words, text_slices
 
 # A pair at similarity 0.8 shares none of 32 bands of 5 minima with a chance of 3 in a million.
@@ -38,7 +38,7 @@ SHARE = 128
 _random = np.random.default_rng(5)
 _FLIP = _random.integers(0, 2**63, LANES, dtype=np.uint64)
 _TIMES = _random.integers(0, 2**63, LANES, dtype=np.uint64) | np.uint64(1)
-SKETCH = "doc_id bigint, n_shingles bigint, set_id bigint, planes array<bigint>, bands array<bigint>"
+SKETCH = "doc_id bigint, key_a bigint, key_b bigint, n_shingles bigint, set_id bigint, planes array<bigint>, bands array<bigint>"
 
 
 def distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +91,13 @@ def sketches(size: int, lower: bool):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
+                    *(batch[key] for key in ROW_KEY),
                     pa.array(counts),
                     pa.array(sets.view(np.int64)),
                     nested(planes, filled),
                     nested(bands, filled),
                 ],
-                ["doc_id", "n_shingles", "set_id", "planes", "bands"],
+                ["doc_id", *ROW_KEY, "n_shingles", "set_id", "planes", "bands"],
             )
 
     return sketch
@@ -202,9 +203,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, size: int, threshold: int, lo
         .select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
         .distinct()
     )
-    wanted = members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    wanted = members.select("set_id").distinct().join(sets.select("set_id", *[F.col("first")[key].alias(key) for key in ROW_KEY]), "set_id")
     shingles = work.save(
-        docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
+        docs.select("text", *ROW_KEY).join(wanted, ROW_KEY).select("set_id", "text")
         .mapInArrow(full_sets(size, lower), "set_id bigint, shingles array<bigint>")
         .dropDuplicates(["set_id"]),
         "shingles",
@@ -221,35 +222,51 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, lower:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     ``component_id`` is the smallest id among the documents reachable over links,
-    the document itself included, and ``kept`` marks that document.  Null and
-    empty texts have no shingles and no links.  A row without ``doc_id`` is a
-    component of its own, without an id, and is kept.  Repeated rows each get a row.
+    the document itself included, and ``kept`` marks that document; of several
+    texts with this id it marks one.  Null and empty texts have no shingles and no
+    links.  A row without ``doc_id`` is a component of its own, without an id, and
+    is kept.  Rows repeated in id and text each get an equal row.
     """
-    with work_folder(docs.sparkSession, "near-dedup") as work:
+    return judged(keyed(docs), size, threshold, lower).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def judged(documents: DataFrame, size: int, threshold: int, lower: bool) -> DataFrame:
+    """``near_duplicates`` with the row key, for documents that have one."""
+    with work_folder(documents.sparkSession, "near-dedup") as work:
         schema = SKETCH
-        drawn = work.save(docs.select("doc_id", "text").mapInArrow(sketches(size, lower), schema), "sketches")
+        drawn = work.save(documents.select("doc_id", "text", *ROW_KEY).mapInArrow(sketches(size, lower), schema), "sketches")
+        place = F.struct("doc_id", *ROW_KEY)
         sets = work.save(
             drawn.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("planes").alias("planes"), F.first("bands").alias("bands")),
+            .agg(F.min(place).alias("first"), F.first("planes").alias("planes"), F.first("bands").alias("bands")),
             "sets",
         )
-        labels = similar_sets(docs, sets, size, threshold, lower, work)
+        labels = similar_sets(documents, sets, size, threshold, lower, work)
         named = sets.join(labels, F.col("set_id") == F.col("node"), "left")
-        named = work.save(named.select("set_id", F.col("doc_id").alias("first"), F.coalesce("label", "set_id").alias("label")), "named")
+        named = work.save(named.select("set_id", "first", F.coalesce("label", "set_id").alias("label")), "named")
         smallest = named.groupBy("label").agg(F.min("first").alias("component"))
         components = work.save(named.join(smallest, "label").select("set_id", "component"), "components")
-        component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
+        linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+        component = F.when(F.col("n_shingles") > 0, F.coalesce("component.doc_id", "doc_id")).otherwise(F.col("doc_id"))
         return (
-            drawn.select("doc_id", "n_shingles", "set_id")
+            drawn.select("doc_id", *ROW_KEY, "n_shingles", "set_id")
             .join(components, "set_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+            .withColumn("kept", F.when(linked, place == F.col("component")).otherwise(F.lit(True)))
+            .select("doc_id", *ROW_KEY, "n_shingles", component.alias("component_id"), "kept")
             .checkpoint()
         )
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
-    """The first document of every group of near duplicates, with all its columns unchanged."""
-    gone = near_duplicates(docs, size, threshold).where("not kept").select("doc_id").distinct()
-    return keyed(docs).join(gone, "doc_id", "left_anti").select("row.*")
+    """The first document of every group of near duplicates, with all its columns unchanged.
+
+    Of rows repeated in id and text, one stays.
+    """
+    documents = keyed(docs)
+    found = judged(documents, size, threshold, lower=False)
+    gone = found.where("not kept").select(*ROW_KEY).distinct()
+    repeated = found.where("kept").groupBy(*ROW_KEY).count().where("count > 1").select(*ROW_KEY).checkpoint()
+    once = documents.join(gone.union(repeated), ROW_KEY, "left_anti").select("row")
+    one_of_several = documents.join(repeated, ROW_KEY, "left_semi").groupBy(*ROW_KEY).agg(F.first("row").alias("row")).select("row")
+    return once.union(one_of_several).select("row.*")

@@ -101,6 +101,13 @@ def test_stray_joins_through_a_member_that_is_not_central(spark):
     assert {r["component_id"] for r in got.values()} == {0}
 
 
+def test_near_duplicates_tell_rows_with_one_id_apart(spark):
+    one, other = " ".join(prose(1, 90)), " ".join(prose(2, 90))
+    docs = table(spark, [(1, one), (2, one), (2, other), (3, other), (4, "same row"), (4, "same row")])
+    kept = sorted((r["doc_id"], r["text"]) for r in near_dedup.keep_one_of_each(docs).collect())
+    assert kept == sorted([(1, one), (2, other), (4, "same row")])
+
+
 def test_benchmark_windows(spark, documents):
     items = [("a", " ".join(prose(2, 70)[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("e", "漢字"), ("a", "never seen")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
