@@ -16,6 +16,8 @@ from leadscope.llm.tables import ROW_KEY, keyed
 
 WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of the text as written, with the separators before it.
+WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Windows per broadcast table (about 200 bytes each); a larger benchmark is scanned in several passes.
 BROADCAST_WINDOWS = 500_000
 
@@ -120,8 +122,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_words(text: Column, hits: Column) -> Column:
+    """``text`` without the words inside ``hits``; null if no word is left."""
+    covered = F.flatten(F.transform(hits, lambda hit: F.sequence(hit["at"], hit["at"] + hit["size"] - 1)))
+
+    def left(words: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), covered)
+        return F.when(F.size(stay) > 0, F.array_join(F.transform(stay, lambda i: F.get(words, i)), ""))
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), left)[0]
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns unchanged."""
+    """The documents without benchmark passages, with all other columns unchanged.
+
+    A document that holds ten words in a row of an item goes.  Items of fewer words
+    also turn up by chance, so they are cut out of the text and the rest stays; a
+    document that consists of them goes.
+    """
     documents = keyed(docs)
-    dirty = window_hits(documents, item_windows(benchmark)).where(F.size("hits") > 0).select(*ROW_KEY)
-    return documents.join(dirty, ROW_KEY, "left_anti").select("row.*")
+    found = window_hits(documents, item_windows(benchmark)).where(F.size("hits") > 0).select(*ROW_KEY, "hits")
+    cleaned = F.when(F.col("hits").isNull(), F.col("text")).otherwise(without_words(F.col("text"), F.col("hits")))
+    return (
+        documents.join(found, ROW_KEY, "left")
+        .where(F.col("hits").isNull() | ~F.exists("hits", lambda hit: hit["size"] == WINDOW))
+        .select("hits", F.col("row").withField("text", cleaned).alias("row"))
+        .where(F.col("hits").isNull() | F.col("row.text").isNotNull())
+        .select("row.*")
+    )

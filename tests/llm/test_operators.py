@@ -108,6 +108,14 @@ def test_near_duplicates_tell_rows_with_one_id_apart(spark):
     assert kept == sorted([(1, one), (2, other), (4, "same row")])
 
 
+def test_short_benchmark_items_are_cut_out(spark):
+    long = prose(5, 12)
+    benchmark = spark.createDataFrame([("a", "ONE"), ("b", "two, three"), ("c", " ".join(long))], "item_id string, text string")
+    texts = ["Keep one: Two  (three) É four two.", "one", " ".join(["x", *long, "one"]), "clean", None]
+    got = by_id(decontamination.remove_contaminated(table(spark, list(enumerate(texts))), benchmark))
+    assert {i: r["text"] for i, r in got.items()} == {0: "Keep) É four two", 3: "clean", 4: None}
+
+
 def test_benchmark_windows(spark, documents):
     items = [("a", " ".join(prose(2, 70)[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("e", "漢字"), ("a", "never seen")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -117,7 +125,8 @@ def test_benchmark_windows(spark, documents):
     assert [got[i]["n_words"] for i in (10, 40, 41, 42)] == [300, 0, 0, 0] and got[10]["n_hit"] == 0
     assert decontamination.contamination(table(spark, documents), benchmark).count() == len(documents)
     clean = decontamination.remove_contaminated(table(spark, documents), benchmark)
-    assert clean.columns == table(spark, documents).columns and clean.count() == len(documents) - 9
+    assert clean.columns == table(spark, documents).columns and clean.count() == len(documents) - 8
+    assert by_id(clean)[45]["text"] == "É é İ ß\xa0x"
     assert decontamination.contamination(table(spark, documents), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
