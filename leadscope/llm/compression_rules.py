@@ -38,6 +38,12 @@ def compression_ratio(packer: zstandard.ZstdCompressor, data: bytes) -> float:
     return len(data) / len(packer.compress(data)) if data else 1.0
 
 
+def chunks_of(text: bytes) -> list[bytes]:
+    """Full chunks that cover the whole text, the last one overlapping if need be; a shorter text has none."""
+    last = len(text) - CHUNK_BYTES
+    return [text[at : at + CHUNK_BYTES] for at in [*range(0, last, CHUNK_BYTES), last]] if last >= 0 else []
+
+
 def in_band(size: int, ratio: float) -> bool:
     _, low, high = [band for band in DOCUMENT_BANDS if size >= band[0]][-1]
     return low <= ratio <= high
@@ -77,7 +83,7 @@ def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = data[offsets[i] : offsets[i + 1]].tobytes()
             dup_lines.append(duplicate_lines(text))
             ratio = compression_ratio(packer, text)
-            chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+            chunks = chunks_of(text)
             outside = sum(not CHUNK_BAND[0] <= compression_ratio(packer, c) <= CHUNK_BAND[1] for c in chunks)
             ratios.append(ratio)
             bad.append(outside / len(chunks) if chunks else 0.0)

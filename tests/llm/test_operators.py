@@ -116,6 +116,12 @@ def test_short_benchmark_items_are_cut_out(spark):
     assert {i: r["text"] for i, r in got.items()} == {0: "Keep) É four two", 3: "clean", 4: None}
 
 
+def test_end_of_text_is_judged_as_a_chunk():
+    text = bytes(range(250)) * 32
+    assert [len(c) for c in compression_rules.chunks_of(text)] == [4_096, 4_096] and compression_rules.chunks_of(text)[1] == text[-4_096:]
+    assert len(compression_rules.chunks_of(text[:4_096])) == 1 and compression_rules.chunks_of(text[:4_095]) == []
+
+
 def test_benchmark_windows(spark, documents):
     items = [("a", " ".join(prose(2, 70)[5:30])), ("b", "ONE"), ("c", None), ("d", "..."), ("e", "漢字"), ("a", "never seen")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
