@@ -17,8 +17,9 @@ from leadscope.llm import (
     near_dedup,
     quality_classifier,
     substring_dedup,
+    token_files,
 )
-from leadscope.sources.tables import read_table
+from leadscope.sources.tables import fresh_path, read_table
 
 
 def rank_path() -> str:
@@ -43,6 +44,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_file_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every document's tokens to token files under ``output``; each document's place and checksum, read from them."""
+    path = output or fresh_path(spark, "token-files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_files.write_token_files(read_table(spark, folder, "documents"), path, file.read())
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items and words found in every document."""
     found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
