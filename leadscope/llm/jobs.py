@@ -18,6 +18,7 @@ from leadscope.llm import (
     quality_classifier,
     substring_dedup,
     token_files,
+    whitening,
 )
 from leadscope.sources.tables import fresh_path, read_table
 
@@ -112,3 +113,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     found = html_extraction.extract_pages(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's leading whitened components, one row each, with figures of the fit."""
+    vectors = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*map(F.lit, model.explained)) if model.explained else F.array().cast("array<double>")
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
