@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import chain
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from leadscope.llm.pieces import PieceEncoder
 from leadscope.llm.words import text_slices
 
-# Split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pre-tokens that a worker remembers (about 300 bytes each).
-REMEMBERED = 1 << 20
+# Token ids that are decoded at once.
+DECODED_AT_ONCE = 1 << 18
 
 
 class RankQueue:
-    """Positions waiting to merge, in a bucket per merge rank.
+    """Places waiting to merge, in a bucket per merge rank.
 
     Bitmap words of 256 bits mark the ranks whose buckets hold something, and the
     bitmap ``top`` marks the words that aren't zero.  Two find-first-set steps
-    lead to the lowest rank, however many positions wait.
+    lead to the lowest rank, however many places wait.
     """
 
     def __init__(self, n_ranks: int):
@@ -34,30 +33,24 @@ class RankQueue:
         self.words = [0] * ((n_ranks >> 8) + 1)
         self.top = 0
 
-    def push(self, rank: int, position: int) -> None:
+    def push(self, rank: int, place: int) -> None:
         if rank in self.buckets:
-            heappush(self.buckets[rank], position)
+            self.buckets[rank].append(place)
             return
-        self.buckets[rank] = [position]
+        self.buckets[rank] = [place]
         high = rank >> 8
-        if not self.words[high]:
-            self.top |= 1 << high
+        self.top |= 1 << high
         self.words[high] |= 1 << (rank & 255)
 
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and its leftmost position; call it only while ``top`` isn't zero."""
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and its places; call it only while ``top`` isn't zero."""
         high = (self.top & -self.top).bit_length() - 1
         word = self.words[high]
         rank = (high << 8) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        word &= word - 1
-        self.words[high] = word
-        if not word:
+        self.words[high] = word & (word - 1)
+        if not self.words[high]:
             self.top &= self.top - 1
-        return rank, bucket[0]
+        return rank, self.buckets.pop(rank)
 
 
 class ByteBPE:
@@ -67,53 +60,67 @@ class ByteBPE:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
         self.tokens = dict(map(reversed, self.ranks.items()))
         self.queue = RankQueue(max(self.tokens))
-        self.pre_tokens = regex.compile(PATTERN).findall
-        self.encode_one = lru_cache(REMEMBERED)(self._encode_one)
+        self.encode = PieceEncoder(self.encode_pre_tokens).encode
 
-    def _encode_one(self, pre_token: str) -> tuple[int, ...]:
-        piece = pre_token.encode()
-        known = self.ranks.get(piece)
-        return (known,) if known is not None else self.merge(piece)
+    def encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
+        """Ids of each pre-token: its own, if it has one, or else those of its merged parts."""
+        pieces = [p.encode() for p in pre_tokens]
+        merged = iter(self.merge([p for p in pieces if p not in self.ranks]))
+        return [array("I", [self.ranks[p]]).tobytes() if p in self.ranks else next(merged) for p in pieces]
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge adjacent parts, lowest rank first and leftmost among equals, until no pair has a rank.
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge adjacent parts of each piece, lowest rank first and leftmost among equals, until no pair has a rank.
 
-        A part is known by its first byte.  ``pair[i]`` is the rank of part ``i``
-        joined with the next; queue entries that no longer agree with it are stale.
+        All pieces wait in one queue, so that one step serves every place of a rank.
+        A part is known by its first byte, and ``after`` and ``before`` link it to its
+        neighbours.  ``pair[i]`` is the rank of part ``i`` joined with the next; queue
+        entries that no longer agree with it are stale.
         """
-        n, rank_of, queue = len(piece), self.ranks.get, self.queue
-        push, pop = queue.push, queue.pop
+        data, rank_of, queue = b"".join(pieces), self.ranks.get, self.queue
+        push, n = queue.push, len(data)
+        ends = list(accumulate(map(len, pieces)))
+        closed = bytearray(n + 1)
+        for end in ends:
+            closed[end] = 1
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
-        pair.append(None)
+        pair = [None if closed[i + 1] else rank_of(data[i : i + 2]) for i in range(n)]
         for i, rank in enumerate(pair):
             if rank is not None:
                 push(rank, i)
         while queue.top:
-            rank, i = pop()
-            if pair[i] != rank:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            before[end] = i
-            pair[gone] = pair[i] = None
-            if end < n:
-                rank = pair[i] = rank_of(piece[i : after[end]])
-                if rank is not None:
-                    push(rank, i)
-            if i:
-                left = before[i]
-                rank = pair[left] = rank_of(piece[left:end])
-                if rank is not None:
-                    push(rank, left)
+            rank, places = queue.pop()
+            places.sort()
+            for k, i in enumerate(places):
+                if pair[i] != rank:
+                    continue
+                gone = after[i]
+                end = after[i] = after[gone]
+                before[end] = i
+                pair[gone] = pair[i] = None
+                lowest = rank
+                if not closed[end]:
+                    new = pair[i] = rank_of(data[i : after[end]])
+                    if new is not None:
+                        push(new, i)
+                        lowest = min(lowest, new)
+                if i and not closed[i]:
+                    left = before[i]
+                    new = pair[left] = rank_of(data[left:end])
+                    if new is not None:
+                        push(new, left)
+                        lowest = min(lowest, new)
+                if lowest < rank:
+                    for place in places[k + 1 :]:
+                        push(rank, place)
+                    break
         ids, i = [], 0
-        while i < n:
-            ids.append(rank_of(piece[i : after[i]]))
-            i = after[i]
-        return tuple(ids)
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.encode_one, self.pre_tokens(text))))
+        for end in ends:
+            parts = array("I")
+            while i < end:
+                parts.append(self.ranks[data[i : after[i]]])
+                i = after[i]
+            ids.append(parts.tobytes())
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -139,6 +146,18 @@ def extended(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*(f for f in docs.schema if f.name != name), T.StructField(name, kind)])
 
 
+def list_slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces with about ``most`` list entries in ``column``; a longer list forms a piece of its own."""
+    for batch in batches:
+        sizes = np.asarray(batch[column].value_lengths().fill_null(0))
+        before = np.concatenate(([0], np.cumsum(sizes)))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(before, before[at] + most, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     """``docs`` with ``tokens``, the ids of the whole text; null and empty texts have none.
 
@@ -150,8 +169,10 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_bpe(ranks.value)
         for batch in text_slices(batches):
-            tokens = [coder.encode(text or "") for text in batch["text"].to_pylist()]
-            yield with_column(batch, "tokens", pa.array(tokens, pa.list_(pa.int32())))
+            tokens = coder.encode([text or "" for text in batch["text"].to_pylist()])
+            ends = np.cumsum([0, *map(len, tokens)]) // 4
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(tokens))])
+            yield with_column(batch, "tokens", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids))
 
     return docs.mapInArrow(encode, extended(docs, "tokens", T.ArrayType(T.IntegerType())))
 
@@ -166,7 +187,7 @@ def decode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_bpe(ranks.value)
-        for batch in batches:
+        for batch in list_slices(batches, "tokens", DECODED_AT_ONCE):
             decoded = [coder.decode(ids or []) for ids in batch["tokens"].to_pylist()]
             yield with_column(batch, "decoded", pa.array(decoded, pa.binary()))
 

@@ -8,19 +8,20 @@ distinct piece encoded once.
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import regex
 
 # Split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces and pre-tokens that a worker remembers (about 200 bytes each).
-REMEMBERED = 400_000
-# Longer pieces are encoded but not remembered, so that the bound above holds in bytes too.
+# Pre-tokens and pieces that a worker remembers (about 200 bytes each).
+PRE_TOKENS = 800_000
+PIECES = 300_000
+# Longer ones are encoded but not remembered, so that these bounds hold in bytes too.
 LONGEST_REMEMBERED = 100
 
 _SPACE_RUNS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+find_pre_tokens = regex.compile(PATTERN).findall
 _cut_after_text = re.compile(r"(?<=\S)(?= )").split
 
 
@@ -33,31 +34,38 @@ def cut(text: str) -> tuple[str, list[str]]:
     return first, rest
 
 
-class Remembered(dict):
-    """``compute(key)`` for every key asked for, with a bounded memory of earlier answers."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class PieceEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit integers, from an encoder of single pre-tokens."""
-
-    def __init__(self, encode_pre_token: Callable[[str], Sequence[int]]):
-        find = regex.compile(PATTERN).findall
-        pre_tokens = Remembered(lambda key: array("I", encode_pre_token(key)).tobytes())
-        self.piece = lambda text: b"".join(map(pre_tokens.__getitem__, find(text)))
-        self.pieces = Remembered(lambda key: self.piece(" " + key))
-
-    def encode(self, text: str) -> bytes:
-        first, rest = cut(text)
-        return self.piece(first) + b"".join(map(self.pieces.__getitem__, rest))
+    """Token ids of texts as little-endian unsigned 32-bit integers.
+
+    ``encode_pre_tokens`` gives these bytes for every pre-token of a list; it is
+    asked only for those that aren't remembered.
+    """
+
+    def __init__(self, encode_pre_tokens: Callable[[list[str]], Iterable[bytes]]):
+        self.encode_pre_tokens = encode_pre_tokens
+        self.pre_tokens: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; call it with about a megabyte of text, so that the tables stay small."""
+        for known, most in ((self.pre_tokens, PRE_TOKENS), (self.pieces, PIECES)):
+            if len(known) > most:
+                known.clear()
+        parts = [cut(text) for text in texts]
+        pieces, pre_tokens = self.pieces, self.pre_tokens
+        new = {piece for _, rest in parts for piece in rest if piece not in pieces}
+        split = {piece: find_pre_tokens(" " + piece) for piece in new}
+        heads = [find_pre_tokens(first) for first, _ in parts]
+        unknown = list({p for found in (*split.values(), *heads) for p in found if p not in pre_tokens})
+        pre_tokens.update(zip(unknown, self.encode_pre_tokens(unknown), strict=True))
+        for piece, found in split.items():
+            pieces[piece] = b"".join(map(pre_tokens.__getitem__, found))
+        ids = [
+            b"".join(map(pre_tokens.__getitem__, head)) + b"".join(map(pieces.__getitem__, rest))
+            for head, (_, rest) in zip(heads, parts, strict=True)
+        ]
+        for known, added in ((pre_tokens, unknown), (pieces, split)):
+            for key in added:
+                if len(key) > LONGEST_REMEMBERED:
+                    del known[key]
+        return ids

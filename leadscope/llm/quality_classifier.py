@@ -2,10 +2,10 @@
 
 A document's features are indicators of its hashed byte n-grams, and of runs of
 three words by which of them repeat the word before.  Each is scaled by the log
-ratio of its rates in good and bad documents.  The ratios come from all
-labelled rows.  The hinge-loss model is fitted by dual coordinate descent on a
-bounded sample of them, and its margins are turned into probabilities on rows it
-wasn't fitted on.
+ratio of its rates in good and bad documents.  The ratios come from a bounded
+sample of the labels.  The hinge-loss model is fitted by dual coordinate descent on
+a part of it, and its margins are turned into probabilities on rows it wasn't
+fitted on.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.llm.tables import work_folder
@@ -23,8 +23,11 @@ from leadscope.llm.words import split_words, text_bytes, text_slices
 GRAM = 3
 SPACE_BITS = 18
 SPACE = (1 << SPACE_BITS) + 8
-# Labelled rows, about, that the support-vector machine is fitted and calibrated on.
+# Labels, about, that are used at all; so many are small enough to send to every task.
+LABELS = 50_000
+# Labelled rows, and n-grams in them, about, that the support-vector machine is fitted and calibrated on.
 FIT_ROWS = 6_000
+FIT_GRAMS = 20_000_000
 PENALTY = 1.0
 EPOCHS = 12
 SMOOTHING = 1.0
@@ -114,21 +117,30 @@ def fit(ratios: np.ndarray, rows: list[np.ndarray], good: np.ndarray) -> tuple[n
     return weights * ratios, *(calibrate(margins, good[held]) if len(margins) else (1.0, 0.0))
 
 
+def hashed_share(share: float, *columns: str) -> Column:
+    """True for about ``share`` of all rows, the same ones in every run."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a document is good, for every row of ``docs``.
 
     ``labels`` holds ``doc_id`` and ``label`` (1 good, 0 bad); null labels are
     ignored, and several labels of one document count as its smallest.  Null and
     empty texts have no features and get the score of the offset alone.  Without
-    labelled documents every score is 0.5.
+    labelled documents every score is 0.5.  The fit uses about ``LABELS`` labels at most.
     """
     labels = labels.where("label is not null").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     with work_folder(docs.sparkSession, "quality-classifier") as work:
-        labelled = work.save(docs.select("doc_id", "text").join(labels, "doc_id"), "labelled")
+        labels = work.save(labels, "labels")
+        used = labels.where(hashed_share(LABELS / max(1, labels.count()), "doc_id"))
+        labelled = work.save(docs.select("doc_id", "text").join(F.broadcast(used), "doc_id"), "labelled")
         total = labelled.count()
         counts = labelled.select("text", "label").mapInArrow(class_counts, "gram bigint, bad bigint, good bigint")
-        ratios = log_count_ratios(counts.groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
-        chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, FIT_ROWS / max(1, total)))
+        counts = counts.groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+        ratios = log_count_ratios(counts)
+        grams = counts["bad"].to_numpy().sum() + counts["good"].to_numpy().sum()
+        chosen = hashed_share(min(FIT_ROWS / max(1, total), FIT_GRAMS / max(1, grams)), "doc_id", "text")
 
         def sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):

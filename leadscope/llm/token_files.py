@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -57,8 +58,10 @@ def tokenizer_encoder(definition: str) -> PieceEncoder:
 
     model = Tokenizer.from_str(definition).model
 
-    def encode(pre_token: str) -> list[int]:
-        return [t.id for t in model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_LETTERS))]
+    def encode(pre_tokens: list[str]) -> Iterator[bytes]:
+        for pre_token in pre_tokens:
+            tokens = model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_LETTERS))
+            yield array("I", [t.id for t in tokens]).tobytes()
 
     return PieceEncoder(encode)
 
@@ -176,7 +179,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = tokenizer_encoder(definition.value), np.uint32(end_id).tobytes()
         for batch in text_slices(batches):
-            ids = [encoder.encode(text or "") + end for text in batch["text"].to_pylist()]
+            ids = [found + end for found in encoder.encode([text or "" for text in batch["text"].to_pylist()])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())]))

@@ -25,6 +25,7 @@ from leadscope.llm import (
     tool_calls,
 )
 from leadscope.llm.labelled_pages import labelled_pages
+from leadscope.llm.pieces import PATTERN
 
 SCHEMA = "doc_id bigint, text string, key_a string, `label` int, hits int, `row` int"
 LETTERS = "abcdefghij"
@@ -173,7 +174,7 @@ def test_tokens_equal_the_public_encoder(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    encoder = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     odd = [(60, "a" * 3_000), (61, "it's  we'll\n\n x  12³ <|endoftext|> 🙂🙃"), (62, "=" * 500 + "\t")]
     coded = byte_bpe.decode_documents(byte_bpe.encode_documents(table(spark, documents + odd), path), path)
     for r in coded.collect():
