@@ -13,6 +13,7 @@ A token folder holds three tables:
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -172,29 +173,34 @@ def decode_blocks(coded: list[dict], table: CodingTable) -> list[np.ndarray]:
     return blocks
 
 
-def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``: the ids of the whole text and ``end_id``, as bytes."""
+def tokenised(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id`` and ``ids``: the ids of the whole text and ``end_id``, as bytes of integers of ``kind``."""
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = tokenizer_encoder(definition.value), np.uint32(end_id).tobytes()
+        encoder, end = tokenizer_encoder(definition.value), np.array(end_id, "<u4").tobytes()
         for batch in text_slices(batches):
-            ids = [found + end for found in encoder.encode([text or "" for text in batch["text"].to_pylist()])]
+            found = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+            ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in found]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, T.StructType([docs.schema["doc_id"], T.StructField("ids", T.BinaryType())]))
 
 
-def id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in one task's rows."""
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            more = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids])], ["id", "n"])
+def id_counts(tokens: DataFrame, kind: str) -> DataFrame:
+    """How often each ``id`` occurs in ``tokens``, as ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                more = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
+        ids = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids])], ["id", "n"])
+
+    return tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 BLOCK_FIELDS = (
@@ -212,10 +218,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     that depends only on their tokens.  Each text is encoded once.
     """
     spark = docs.sparkSession
+    vocabulary = max(end_id + 1, *json.loads(tokenizer)["model"]["vocab"].values())
+    kind = "<u2" if vocabulary < 1 << 16 else "<u4"
+    width = np.dtype(kind).itemsize
     with work_folder(spark, "token-files") as work:
-        tokens = work.save(tokenised(docs, tokenizer, end_id), "tokens")
-        counts = tokens.select("ids").mapInArrow(id_counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-        counts.write.parquet(f"{path}/frequencies")
+        tokens = work.save(tokenised(docs, tokenizer, end_id, kind), "tokens")
+        id_counts(tokens, kind).write.parquet(f"{path}/frequencies")
         known = spark.sparkContext.broadcast(coding_table(spark, path))
         id_type = tokens.schema["doc_id"].dataType
 
@@ -228,11 +236,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
             def coded() -> pa.RecordBatch:
                 nonlocal begin
-                blocks = [np.frombuffer(b"".join(texts), np.uint32) for _, texts in waiting]
+                blocks = [np.frombuffer(b"".join(texts), kind) for _, texts in waiting]
                 rows = []
                 for (ids, texts), block, code in zip(waiting, blocks, encode_blocks(blocks, known.value), strict=True):
                     row = {"doc_ids": ids, "shard": shard, "begin": begin, "n_tokens": len(block)}
-                    rows.append(row | {"lengths": [len(t) // 4 for t in texts]} | code)
+                    rows.append(row | {"lengths": [len(t) // width for t in texts]} | code)
                     begin += len(block)
                 waiting.clear()
                 return pa.RecordBatch.from_pylist(rows, schema)
@@ -247,11 +255,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
                     doc_ids.append(doc_id)
                     texts.append(ids.as_py())
-                    size += len(texts[-1]) // 4
+                    size += len(texts[-1]) // width
                     if size >= BLOCK_TOKENS:
                         waiting.append((doc_ids, texts))
                         doc_ids, texts, size = [], [], 0
-                        if sum(sum(map(len, t)) for _, t in waiting) >= 4 * BLOCKS_AT_ONCE * BLOCK_TOKENS:
+                        if sum(sum(map(len, t)) for _, t in waiting) >= width * BLOCKS_AT_ONCE * BLOCK_TOKENS:
                             yield coded()
             if texts:
                 waiting.append((doc_ids, texts))
