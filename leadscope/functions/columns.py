@@ -80,7 +80,7 @@ def parse_log_time(text: Column | str) -> Column:
     pattern = r"^(\d{4})-(\d{2})-(\d{2})-(\d{2}):(\d{2}):(\d{2})$"
     y, mo, d, h, mi, sec = (F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7))
     ts = F.try_make_timestamp(y, mo, d, h, mi, sec.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(t.rlike(pattern), ts)
+    return F.when(t.rlike(pattern) & (sec < 60), ts)
 
 
 def sigmoid(z: Column) -> Column:

@@ -20,11 +20,13 @@ def _classified(raw: DataFrame) -> DataFrame:
     trimmed = F.trim(sid)
     retired = sid.contains(RETIRED_MARK)
     integer = trimmed.rlike(_INTEGER) & trimmed.try_cast("bigint").isNotNull()
+    slot_text = F.col("slot_text") if "slot_text" in raw.columns else F.col("slot").cast("string")
     return raw.select(
+        slot_text.alias("slot_text"),
         F.col("slot").cast("int").alias("slot"),
         sid.alias("raw_id"),
         F.col("segment_name"),
-        F.when(retired, "retired").when(~integer, "bad_id").alias("problem"),
+        F.when(retired, "retired").when(~integer, "bad_id").when(F.col("slot").isNull(), "bad_slot").alias("problem"),
         F.when(~retired & integer, trimmed.try_cast("bigint")).alias("segment_id"),
         (~retired & integer & (trimmed != sid)).alias("padded"),
     )
@@ -46,11 +48,11 @@ def clean_segment_catalog(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_segment_catalog(raw: DataFrame) -> DataFrame:
-    """Rows that are not retired but whose id is not an integer, with the reason."""
+    """Rows that are not retired but whose id or slot is not an integer, as they were read, with the reason."""
     return (
         _classified(raw)
-        .where(F.col("problem") == "bad_id")
-        .select("slot", F.col("raw_id").alias("segment_id"), "segment_name", F.col("problem").alias("reason"))
+        .where(F.col("problem").isin("bad_id", "bad_slot"))
+        .select(F.col("slot_text").alias("slot"), F.col("raw_id").alias("segment_id"), "segment_name", F.col("problem").alias("reason"))
     )
 
 

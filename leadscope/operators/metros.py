@@ -10,12 +10,12 @@ from leadscope.operators.joins import broadcast_bounded
 
 
 def metro_candidates(impressions: DataFrame) -> DataFrame:
-    """Distinct (metro, metro_id) pairs whose id is all digits, id as bigint."""
+    """Distinct (metro, metro_id) pairs whose id is all digits and fits an integer, as model ids do."""
     return (
         impressions.where(digits_only("metro_id"))
         .groupBy("metro", "metro_id")
         .agg(F.lit(1).alias("_one"))
-        .select("metro", F.col("metro_id").try_cast("bigint").alias("id"))
+        .select("metro", F.col("metro_id").try_cast("int").alias("id"))
         .where(F.col("id").isNotNull())
     )
 

@@ -13,7 +13,7 @@ from leadscope.operators import profiles as prof
 from leadscope.operators import scoring as sc
 from leadscope.operators.joins import broadcast_bounded
 from leadscope.sources.model_store import read_models
-from leadscope.sources.tables import read_table
+from leadscope.sources.tables import fresh_path, read_table, write_table
 
 # Model set used for scoring unless a caller picks another.
 CURRENT_VERSION = "v2"
@@ -27,15 +27,18 @@ class Inputs:
 
     ``models`` is the path of a model store to score with, such as the training
     job's ``<output>/models``; without it the folder's model table is used.
+    ``tables`` holds DataFrames that take the place of the folder's tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str = "", models: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.models = models
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.folder, name)
 
     @cached_property
     def impressions(self) -> DataFrame:
@@ -84,9 +87,17 @@ class Inputs:
         rows = self.impressions if impressions is None else impressions
         return prof.profile_table(prof.annotated_tokens(rows, self.lookup))
 
+    @cached_property
+    def logged_metros(self) -> DataFrame:
+        return self.resolved(self.impressions)
+
     def resolved(self, impressions: DataFrame | None = None) -> DataFrame:
-        rows = self.impressions if impressions is None else impressions
-        return met.resolve_metro_ids(rows, self.metros)
+        """Metro id of each major metro in the log, as a small stored table: later steps don't scan the log for it again."""
+        if impressions is None:
+            return self.logged_metros
+        path = fresh_path(self.spark, "metro-ids")
+        write_table(met.resolve_metro_ids(impressions, self.metros).coalesce(1), path)
+        return self.spark.read.parquet(path)
 
     def model_set(self, version: str) -> DataFrame:
         return self.model_weights.where(F.col("version") == version).select(

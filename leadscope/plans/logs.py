@@ -23,12 +23,9 @@ def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lines(spark: SparkSession, lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Parse a line table into ``<output>/rows`` and ``<output>/quarantine`` tables.
 
-    The classified lines are stored once, so both tables come from one pass
-    over the raw lines.
+    Nothing else is stored: each table is written from its own pass over the lines.
     """
-    stage = f"{output}/classified"
-    write_table(lf.classify_lines(lines).drop("_pattern", "header"), stage)
-    classified = spark.read.parquet(stage)
+    classified = lf.classify_lines(lines)
     write_table(lf.parsed_rows(classified), f"{output}/rows")
     write_table(lf.quarantine(classified), f"{output}/quarantine")
     return spark.read.parquet(f"{output}/rows"), spark.read.parquet(f"{output}/quarantine")

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadscope.functions import sigmoid
 from leadscope.operators import metros as met
 from leadscope.operators import models as mdl
 from leadscope.operators import sampling as smp
 from leadscope.operators import scoring as sc
 from leadscope.operators import training as trn
-from leadscope.operators.catalog import check_catalog_for_training
+from leadscope.operators.catalog import check_catalog_for_training, quarantine_segment_catalog
 from leadscope.operators.joins import broadcast_bounded
 from leadscope.operators.profiles import KEY
 from leadscope.plans.inputs import CURRENT_VERSION, TRAINED_VERSION, Inputs
+from leadscope.plans.logs import ingest_lines, score_new_log_files
 from leadscope.plans.scoring import score_visitors
-from leadscope.sources.model_store import publish_models, read_models
+from leadscope.sources.catalog_files import read_segment_catalog
+from leadscope.sources.log_files import read_log_files
+from leadscope.sources.model_store import publish_run, read_models
 from leadscope.sources.tables import fresh_path, write_table
 
 
@@ -190,48 +192,107 @@ def holdout_accuracy(spark: SparkSession, folder: str, version: str = CURRENT_VE
     return accuracy_by_model(predict_class(spark, folder, version))
 
 
+def fit_and_store(data: TrainingData, out: str, iterations: int = trn.ITERATIONS) -> DataFrame:
+    """Fit the national and every major metro's model together and store them as one run in ``<out>/models``.
+
+    Models of earlier runs in that store are no longer read, also those of metros
+    that this run has no training rows for.
+    """
+    inp = data.inp
+    weights = trn.fit_l1_logistic(data.model_rows(), inp.vector_size, iterations=iterations, state_path=f"{out}/fit_state")
+    table = trn.weights_table(inp.spark, weights, inp.slot_index)
+    publish_run(table.withColumn("version", F.lit(TRAINED_VERSION)).withColumn("trained_at", F.current_timestamp()),
+                f"{out}/models")
+    return read_models(inp.spark, f"{out}/models").select("model_id", "slot", "segment_id", "weight")
+
+
+def own_predictions(data: TrainingData, models: DataFrame) -> DataFrame:
+    """Every example of the split under model 0 and, if fitted, its own metro's model: ``model_id, split, copies, label, predicted``."""
+    fitted = broadcast_bounded(models.select("model_id", F.col("model_id").cast("string").alias("_m")).distinct())
+    own = data.split().withColumn("_m", F.col("metro_id")).join(fitted, "_m", "left")
+    pairs = own.withColumn("model_id", F.explode(F.array_distinct(F.array(F.lit(0), F.coalesce("model_id", F.lit(0))))))
+    weights = sc.token_weights(models, data.inp.roles)
+    scored = sc.score_routed(pairs.select("model_id", *KEY, "split", "label", "copies", "segments"), weights)
+    return scored.select("model_id", "split", "label", "copies", (F.col("score") > 0.5).cast("int").alias("predicted"))
+
+
 def train_lead_models(spark: SparkSession, folder: str, output: str | None = None,
                       iterations: int = trn.ITERATIONS) -> DataFrame:
     """Whole training job.
 
     From the impression log and catalog: examples, resampling, an 80/20 split
     by visitor, then the global and every major-metro model fitted together.
-    Written under ``output``: ``models`` (the model table, partitioned by
-    model_id), ``accuracy`` (holdout accuracy per model), ``top_segments``
+    Written under ``output``: ``models`` (a model store with this run's models),
+    ``accuracy`` (holdout accuracy per model), ``top_segments``
     (strongest fifteen named weights per model) and ``json`` (one
     coefficient document per model).  Returns the accuracy report joined
     with each model's size.
     """
-    inp = Inputs(spark, folder)
     out = output or fresh_path(spark, "training")
-    data = TrainingData(inp)
-    rows = data.model_rows()
-    weights = trn.fit_l1_logistic(rows, inp.vector_size, iterations=iterations, state_path=f"{out}/fit_state")
-    table = trn.weights_table(spark, weights, inp.slot_index)
-    publish_models(table.withColumn("version", F.lit(TRAINED_VERSION)).withColumn("trained_at", F.current_timestamp()),
-                   f"{out}/models")
-    models = read_models(spark, f"{out}/models").select("model_id", "slot", "segment_id", "weight")
-
-    # Holdout: each test row against model 0 and its own metro's fresh model, by feature index.
-    fitted = models.select("model_id").distinct()
-    test = data.split().where(F.col("split") == "test")
-    own = test.withColumn("_m", F.col("metro_id")).join(
-        broadcast_bounded(fitted.select(F.col("model_id"), F.col("model_id").cast("string").alias("_m"))), "_m", "left"
-    ).drop("_m")
-    pairs = own.withColumn("model_id", F.explode(F.array_distinct(F.array(F.lit(0), F.coalesce("model_id", F.lit(0))))))
-    dense = spark.createDataFrame(
-        [(int(m), [float(x) for x in w]) for m, w in weights.items()], "model_id int, w array<double>"
-    )
-    margin = F.aggregate("feature_idx", F.lit(0.0).cast("double"), lambda acc, j: acc + F.get(F.col("w"), j))
-    preds = pairs.join(F.broadcast(dense), "model_id").withColumn("predicted", (sigmoid(margin) > 0.5).cast("int"))
-    write_table(accuracy_by_model(preds), f"{out}/accuracy")
-    named = mdl.name_coefficients(models, inp.clean_catalog)
+    data = TrainingData(Inputs(spark, folder))
+    models = fit_and_store(data, out, iterations)
+    write_table(accuracy_by_model(own_predictions(data, models).where("split = 'test'")), f"{out}/accuracy")
+    named = mdl.name_coefficients(models, data.inp.clean_catalog)
     write_table(mdl.top_segments(named), f"{out}/top_segments")
-    mdl.write_json_exports(mdl.export_coefficients_json(models, inp.slot_index), f"{out}/json")
+    mdl.write_json_exports(mdl.export_coefficients_json(models, data.inp.slot_index), f"{out}/json")
     sizes = models.groupBy("model_id").agg(F.count(F.when(F.col("weight") != 0, 1)).alias("nonzero"))
     return spark.read.parquet(f"{out}/accuracy").join(sizes, "model_id", "right")
 
 
+def train_lead_models_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train all lead models; each one's training size, holdout accuracy and fifteen strongest segments.
+
+    Weights are ordered as rounded to 6 decimals.  A model without weights gets one
+    row of rank 0.  ``output`` receives the models and their JSON documents.
+    """
+    out = output or fresh_path(spark, "training")
+    data = TrainingData(Inputs(spark, folder))
+    models = fit_and_store(data, out)
+    mdl.write_json_exports(mdl.export_coefficients_json(models, data.inp.slot_index), f"{out}/json")
+    right = F.when(F.col("predicted") == F.col("label"), F.col("copies")).otherwise(0)
+    test = F.col("split") == "test"
+    sizes = own_predictions(data, models).groupBy("model_id").agg(
+        F.sum(F.when(test, 0).otherwise(F.col("copies"))).cast("bigint").alias("train_copies"),
+        F.sum(F.when(test, F.col("copies")).otherwise(0)).cast("bigint").alias("test_copies"),
+        F.try_divide(F.sum(F.when(test, right)), F.sum(F.when(test, F.col("copies")))).alias("accuracy"),
+    )
+    names = data.inp.clean_catalog.groupBy("segment_id", "slot").agg(F.min("segment_name").alias("segment_name"))
+    order = Window.partitionBy("model_id").orderBy(F.round("weight", 6).desc(), "slot", "segment_id")
+    top = models.where(F.round("weight", 6) != 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= mdl.TOP_K)
+    return sizes.join(top.join(names, ["segment_id", "slot"], "left"), "model_id", "left").select(
+        "model_id", F.coalesce("rank", F.lit(0)).alias("rank"), "slot", "segment_id", "segment_name", "weight",
+        "train_copies", "test_copies", "accuracy",
+    )
+
+
+def train_from_log_files(spark: SparkSession, logs: str, catalog: str, metros: DataFrame, roles: DataFrame,
+                         output: str | None = None) -> DataFrame:
+    """Whole training job from raw files: delivery logs under a path pattern and a catalog export.
+
+    Under ``output``: ``lines`` (the log as it was read), ``rows`` (its impressions),
+    ``quarantine`` (log lines that can't be parsed), ``catalog_quarantine`` (catalog
+    rows with an unreadable slot or id), and the stored ``models``, which are
+    returned.  Fails if no visitor has a lead.
+    """
+    out = output or fresh_path(spark, "training-from-files")
+    rows, _ = ingest_lines(spark, read_log_files(spark, logs, f"{out}/lines"), out)
+    entries = read_segment_catalog(spark, catalog)
+    write_table(quarantine_segment_catalog(entries), f"{out}/catalog_quarantine")
+    tables = {"impressions": rows, "segment_catalog": entries, "metros": metros, "segment_roles": roles}
+    return fit_and_store(TrainingData(Inputs(spark, tables=tables)), out)
+
+
+def retrain_and_score_new_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Nightly run: retrain every lead model on the stored log, then score the new day's raw lines with these models.
+
+    Under ``output``: the ``models`` of every run, of which only this one's are used,
+    the new day's ``rows`` and ``quarantine``, and the ``scores``, which are returned.
+    """
+    out = output or fresh_path(spark, "nightly")
+    fit_and_store(TrainingData(Inputs(spark, folder)), out)
+    return score_new_log_files(spark, folder, TRAINED_VERSION, out, models=f"{out}/models")
+
+
 def train_and_score_visitors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train every lead model, then score each visitor profile with the models just stored.
 

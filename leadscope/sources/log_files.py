@@ -10,11 +10,12 @@ join on file_name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.functions import parse_log_time
 from leadscope.operators.joins import broadcast_bounded
+from leadscope.sources.tables import fresh_path, write_table
 
 # Field names of the delivery format and the typed columns they become.
 TEXT_FIELDS = {
@@ -34,20 +35,32 @@ IMPRESSION_COLUMNS = [
 ]
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_log_files(spark: SparkSession, path: str, landed: str | None = None) -> DataFrame:
     """Line table of plain or gzip delivery files under a path or glob.
 
     ``file_name`` is the file's full path, so files of the same name in two
-    folders stay apart.  A gzip file cannot be split, so each file is one task
-    anyway; reading it whole gives exact line numbers.
+    folders stay apart.  Large plain files are read in splits by several tasks;
+    a gzip file can't be split.  The lines are stored once, in ``landed``, with their
+    place in their split; the number of lines in the splits before it then gives each
+    line's number in its file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.split("value", "\r?\n", -1).alias("arr")
+    landed = landed or fresh_path(spark, "landed-lines")
+    text = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
+    write_table(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", "\r$", "").alias("line"),
+        ),
+        landed,
     )
-    lines = files.select("file_name", F.size("arr").alias("n"), F.posexplode("arr").alias("pos", "line"))
-    # A final line ending leaves one empty piece that is not a line.
-    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.parquet(landed)
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
+    numbered = lines.join(broadcast_bounded(starts), ["file_name", "split"])
+    return numbered.select("file_name", (F.col("place") + F.col("start")).alias("line_no"), "line")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
