@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadscope.functions import user_id, utc_day
+from leadscope.functions import segment_tokens, user_id, utc_day
 
 # HyperLogLog++ relative standard deviation; 5 sd stays inside a 5% error bound.
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Visitors in the frequency sketch: counts are then off by at most 3.5 / 16,384 of all rows.
+TRACKED_VISITORS = 10_000
 
 
 def approx_daily_visitors_by_metro(impressions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -21,12 +23,12 @@ def approx_daily_visitors_by_metro(impressions: DataFrame, rsd: float = DISTINCT
     )
 
 
-def approx_segment_reach(profiles: DataFrame, slot_index: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_segment_reach(impressions: DataFrame, slot_index: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """HyperLogLog estimate of distinct identified visitors per slot-index segment."""
     ids = F.broadcast(slot_index.select("segment_id", F.col("segment_id").cast("string").alias("token")))
     carried = (
-        profiles.where(F.col("user_id") != "")
-        .select("user_id", F.explode("segments").alias("token"))
+        impressions.select(user_id("custom_targeting").alias("user_id"), F.explode(segment_tokens("audience_segment_ids")).alias("token"))
+        .where(F.col("user_id") != "")
         .join(ids, "token")
         .groupBy("segment_id")
         .agg(F.approx_count_distinct("user_id", rsd).alias("visitors_est"))
@@ -47,17 +49,18 @@ def approx_quantiles(df: DataFrame, group: str, value: str, qs: list[float], out
 
 
 def heavy_hitters(impressions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Identified visitors holding at least ``share`` of all rows, with their counts.
+    """Identified visitors with about ``share`` of all rows or more, with estimated row counts.
 
-    Counts per visitor are an aggregation with map-side partial counts and
-    spill-capable hash tables, so memory per task stays bounded; the total
-    row count is a scalar from the same scan's statistics pass.
+    One pass with a frequency sketch of fixed size, merged across tasks.  A count is never
+    too low and at most 0.03 % of all rows too high, so every visitor with ``share`` of
+    the rows is in the result, and only visitors with nearly as many are besides.
     """
-    n = impressions.count()
-    counts = (
-        impressions.select(user_id("custom_targeting").alias("user_id"))
-        .where(F.col("user_id") != "")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("est_rows"))
+    most = int(2 / share) + 1
+    visitor = user_id("custom_targeting").alias("user_id")
+    found = impressions.select(visitor).agg(
+        F.expr(f"approx_top_k(user_id, {most}, {TRACKED_VISITORS})").alias("top"), F.count("*").alias("n")
+    )
+    top = found.select("n", F.explode("top").alias("t")).select("n", "t.*")
+    return top.where((F.col("item") != "") & (F.col("count") >= share * F.col("n"))).select(
+        F.col("item").alias("user_id"), F.col("count").alias("est_rows")
     )
-    return counts.where(F.col("est_rows") >= F.lit(share * n))

@@ -8,7 +8,11 @@ rows is collapsed before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,28 +172,47 @@ def segment_lift(profiles: DataFrame, feature_ids: DataFrame) -> DataFrame:
     return per.select("segment_id", "profiles_with", "positives_with", rate.alias("rate_with"), lift.alias("lift"))
 
 
-def _cooccurrence_counts(positions: dict[str, int], n_ids: int, batch_rows: int = 4096):
-    """mapInPandas function: a task's pair counts as one matrix product per batch.
+# Different pairs that a task counts before it hands them on.
+PAIRS_HELD = 1 << 22
+
+
+def _pairs(row: np.ndarray, segment: np.ndarray, n_ids: int) -> np.ndarray:
+    """Every pair of segments within a row as one number; both arrays are sorted by row, then segment."""
+    place = np.arange(len(row))
+    left = np.searchsorted(row, row, "right") - place - 1
+    pairs, gap = [], 1
+    while len(place := place[left[place] >= gap]):
+        pairs.append(segment[place] * n_ids + segment[place + gap])
+        gap += 1
+    return np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
 
-    Each batch of profiles becomes a dense 0/1 matrix X (rows x feature ids);
-    X^T X holds the pair counts, so no per-pair rows are ever produced.  Only
-    the upper triangle's non-zero cells leave the task.
+
+def _cooccurrence_counts(ids: pa.Array, rows_at_once: int = 1024):
+    """mapInArrow function: pairs of positions in ``ids`` with the number of a task's profiles that carry both.
+
+    Only pairs that occur are counted, so memory doesn't depend on the number of ids.
     """
 
-    def run(batches):
-        import pandas as pd
-
-        total = np.zeros((n_ids, n_ids), dtype=np.int64)
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_rows):
-                chunk = pdf["segments"].iloc[start:start + batch_rows]
-                x = np.zeros((len(chunk), n_ids), dtype=np.float32)
-                for r, toks in enumerate(chunk):
-                    cols = [positions[t] for t in toks if t in positions]
-                    x[r, cols] = 1.0
-                total += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(total, k=1))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": total[a, b]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def handed_on() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (held // len(ids), held % len(ids), counts)], ["a", "b", "n"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows_at_once):
+                lists = batch["segments"].slice(at, rows_at_once)
+                row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                segment = pc.index_in(lists.flatten(), value_set=ids).fill_null(-1).to_numpy().astype(np.int64)
+                known = np.flatnonzero(segment >= 0)
+                known = known[np.lexsort((segment[known], row[known]))]
+                new, n = np.unique(_pairs(row[known], segment[known], len(ids)), return_counts=True)
+                held, where = np.unique(np.concatenate((held, new)), return_inverse=True)
+                counts = np.bincount(where, np.concatenate((counts, n)), len(held)).astype(np.int64)
+                if len(held) > PAIRS_HELD:
+                    yield handed_on()
+                    held, counts = held[:0], counts[:0]
+        yield handed_on()
 
     return run
 
@@ -197,20 +220,14 @@ def _cooccurrence_counts(positions: dict[str, int], n_ids: int, batch_rows: int
 def segment_cooccurrence(profiles: DataFrame, feature_ids: DataFrame) -> DataFrame:
     """Profiles carrying each pair of feature segments together (segment_a < segment_b).
 
-    The feature ids are the catalog's usable ids, a bounded list; each task
-    counts its profiles' pairs with a matrix product and only the per-task
-    counts are shuffled and summed.
+    ``feature_ids`` is the catalog's list of usable ids.  Each task counts its
+    profiles' pairs, and only these counts are shuffled and summed.
     """
     ids = sorted(r["segment_id"] for r in feature_ids.select("segment_id").distinct().collect())
-    positions = {str(i): k for k, i in enumerate(ids)}
-    spark = profiles.sparkSession
-    counts = (
-        profiles.select("segments")
-        .mapInPandas(_cooccurrence_counts(positions, len(ids)), "a int, b int, n long")
-        .groupBy("a", "b")
-        .agg(F.sum("n").alias("profiles"))
-    )
-    index = spark.createDataFrame([(k, i) for k, i in enumerate(ids)], "pos int, segment_id bigint")
+    counts = profiles.select("segments").mapInArrow(
+        _cooccurrence_counts(pa.array([str(i) for i in ids], pa.string())), "a bigint, b bigint, n bigint"
+    ).groupBy("a", "b").agg(F.sum("n").alias("profiles"))
+    index = profiles.sparkSession.createDataFrame(list(enumerate(ids)), "pos bigint, segment_id bigint")
     ia = F.broadcast(index.select(F.col("pos").alias("a"), F.col("segment_id").alias("segment_a")))
     ib = F.broadcast(index.select(F.col("pos").alias("b"), F.col("segment_id").alias("segment_b")))
     return counts.join(ia, "a").join(ib, "b").select("segment_a", "segment_b", "profiles")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadscope.operators import profiles as prof
-from leadscope.plans.inputs import CURRENT_VERSION, Inputs
+from leadscope.plans.inputs import CURRENT_VERSION, PREVIOUS_VERSION, Inputs
+from leadscope.plans.scoring import compare_versions
 from leadscope.sources import log_files as lf
 from leadscope.sources.tables import fresh_path, write_table
 
@@ -58,3 +59,11 @@ def score_new_log_files(spark: SparkSession, folder: str, version: str = CURRENT
     scored = inp.score_profiles(profiles, version, impressions=rows).select(*prof.KEY, "model_id", "score")
     write_table(scored, f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def score_new_log_files_by_version(spark: SparkSession, folder: str, old: str = PREVIOUS_VERSION, new: str = CURRENT_VERSION,
+                                   output: str | None = None) -> DataFrame:
+    """The new day's raw files scored under two model sets side by side, before the new one goes live."""
+    inp = Inputs(spark, folder)
+    rows, _ = ingest_lines(spark, inp.log_lines, output or fresh_path(spark, "score_new_logs"))
+    return compare_versions(inp, rows, old, new)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadscope.operators import metros as met
 from leadscope.operators import sketches as sk
 from leadscope.operators import traffic as tr
-from leadscope.operators.profiles import KEY, build_labeled_examples
+from leadscope.operators.profiles import KEY, build_labeled_examples, user_segment_profiles
 from leadscope.plans.inputs import Inputs
 from leadscope.sources.tables import fresh_path, write_table
 
@@ -116,15 +116,11 @@ def approx_daily_visitors_by_metro(spark: SparkSession, folder: str) -> DataFram
 def approx_segment_reach(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog distinct identified visitors per catalog segment."""
     inp = Inputs(spark, folder)
-    from leadscope.operators.profiles import user_segment_profiles
-
-    return sk.approx_segment_reach(user_segment_profiles(inp.impressions), inp.slot_index)
+    return sk.approx_segment_reach(inp.impressions, inp.slot_index)
 
 
 def approx_profile_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of tokens per profile in each metro."""
-    from leadscope.operators.profiles import user_segment_profiles
-
     profiles = user_segment_profiles(Inputs(spark, folder).impressions)
     sizes = profiles.select("metro_id", F.size("segments").alias("size"))
     out = sk.approx_quantiles(sizes, "metro_id", "size", [0.5, 0.9, 0.99], "size_q")

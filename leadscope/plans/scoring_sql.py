@@ -32,14 +32,13 @@ def _scored(version: str, routed_cte: str) -> str:
 m AS (
   SELECT model_id, slot, CAST(segment_id AS VARCHAR) AS token, weight FROM model_weights
   WHERE version = '{version}' AND segment_id NOT IN (SELECT segment_id FROM segment_roles)
-), sw AS (SELECT model_id, slot, max(weight) AS weight FROM m GROUP BY model_id, slot),
-hits AS (
-  SELECT DISTINCT r.user_id, r.metro_id, r.model_id, m.slot
+), hits AS (
+  SELECT r.user_id, r.metro_id, r.model_id, m.slot, max(m.weight) AS weight
   FROM routed r CROSS JOIN unnest(r.segments) AS u(token)
   JOIN m ON m.model_id = r.model_id AND m.token = u.token
+  GROUP BY r.user_id, r.metro_id, r.model_id, m.slot
 ), s AS (
-  SELECT h.user_id, h.metro_id, sum(sw.weight) AS s
-  FROM hits h JOIN sw ON sw.model_id = h.model_id AND sw.slot = h.slot GROUP BY h.user_id, h.metro_id
+  SELECT user_id, metro_id, sum(weight) AS s FROM hits GROUP BY user_id, metro_id
 ), scored AS (
   SELECT r.user_id, r.metro_id, r.model_id, 1.0 / (1.0 + exp(-coalesce(s.s, 0.0))) AS score
   FROM routed r LEFT JOIN s ON s.user_id = r.user_id AND s.metro_id = r.metro_id
@@ -109,3 +108,18 @@ SELECT CAST(floor(10 * (rk - 1) / n) + 1 AS INTEGER) AS decile, count(*) AS prof
        sum(label)::DOUBLE / count(*) AS lead_rate, min(score) AS min_score, max(score) AS max_score
 FROM r GROUP BY 1"""
 )
+
+SCORE_REASONS_SQL = scored_profiles_sql("v2") + """,
+named AS (
+  SELECT TRY_CAST(trim(segment_id) AS BIGINT) AS segment_id, min(segment_name) AS segment_name FROM segment_catalog
+  WHERE NOT contains(segment_id, 'NULL') AND regexp_matches(trim(segment_id), '^[+-]?[0-9]+$') GROUP BY 1
+), reasons AS (
+  SELECT r.user_id, r.metro_id, r.model_id, m.slot, max(m.weight) AS weight, min(CAST(m.token AS BIGINT)) AS segment_id
+  FROM routed r CROSS JOIN unnest(r.segments) AS u(token)
+  JOIN m ON m.model_id = r.model_id AND m.token = u.token AND m.weight <> 0
+  GROUP BY r.user_id, r.metro_id, r.model_id, m.slot
+)
+SELECT user_id, metro_id, model_id,
+       CAST(row_number() OVER (PARTITION BY user_id, metro_id ORDER BY weight DESC, slot) AS INTEGER) AS rank,
+       slot, segment_id, segment_name, weight
+FROM reasons LEFT JOIN named USING (segment_id)"""

@@ -60,14 +60,13 @@ routable AS (
 ), m AS (
   SELECT model_id, slot, CAST(segment_id AS VARCHAR) AS token, weight FROM model_weights
   WHERE version = 'v2' AND segment_id NOT IN (SELECT segment_id FROM segment_roles)
-), sw AS (SELECT model_id, slot, max(weight) AS weight FROM m GROUP BY model_id, slot),
-hits AS (
-  SELECT DISTINCT p.user_id, p.metro_id, p.model_id, m.slot
+), hits AS (
+  SELECT p.user_id, p.metro_id, p.model_id, m.slot, max(m.weight) AS weight
   FROM pairs p CROSS JOIN unnest(p.segments) AS u(token)
   JOIN m ON m.model_id = p.model_id AND m.token = u.token
+  GROUP BY p.user_id, p.metro_id, p.model_id, m.slot
 ), s AS (
-  SELECT h.user_id, h.metro_id, h.model_id, sum(sw.weight) AS s
-  FROM hits h JOIN sw ON sw.model_id = h.model_id AND sw.slot = h.slot GROUP BY 1, 2, 3
+  SELECT user_id, metro_id, model_id, sum(weight) AS s FROM hits GROUP BY user_id, metro_id, model_id
 ), predicted AS (
   SELECT CAST(p.model_id AS INTEGER) AS model_id, p.user_id, p.metro_id, p.label, p.copies,
          CASE WHEN 1.0 / (1.0 + exp(-coalesce(s.s, 0.0))) > 0.5 THEN 1 ELSE 0 END AS predicted

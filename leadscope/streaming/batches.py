@@ -24,10 +24,3 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
             raise FileNotFoundError(path)
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(path)
-
-
-def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
-    """Current table of an upsert changelog: each key's row from its latest batch."""
-    cols = [c for c in changes.columns if c not in key and c != "batch_id"]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])

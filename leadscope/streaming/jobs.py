@@ -10,7 +10,8 @@ from leadscope.functions import segment_tokens, user_id, utc_hour
 from leadscope.operators import metros as met
 from leadscope.operators import scoring as sc
 from leadscope.sources import log_files as lf
-from leadscope.streaming.batches import latest_per_key, read_batches, write_batch
+from leadscope.sources.keyed_table import read_keyed, upsert
+from leadscope.streaming.batches import read_batches, write_batch
 
 PROFILE_KEY = ["user_id", "metro_id"]
 # Rows older than the greatest event time of earlier files minus this are dropped.
@@ -82,13 +83,13 @@ def stream_profiles(spark: SparkSession, landing: str, schema: StructType, check
     """Maintain (user_id, metro_id) segment profiles; each batch upserts the changed ones."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        upsert(batch, output, PROFILE_KEY)
 
     _run(_profile_stream(spark, landing, schema, files_per_batch), checkpoint, handle, "update")
 
 
 def current_profiles(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, output), PROFILE_KEY)
+    return read_keyed(spark, output).select(*PROFILE_KEY, "segments")
 
 
 def stream_scores(spark: SparkSession, landing: str, schema: StructType, checkpoint: str, output: str,
@@ -102,13 +103,13 @@ def stream_scores(spark: SparkSession, landing: str, schema: StructType, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = sc.score_routed(met.route_model(batch, routable), weights)
-        write_batch(scored.select(*PROFILE_KEY, "model_id", "score"), output, batch_id)
+        upsert(scored.select(*PROFILE_KEY, "model_id", "score"), output, PROFILE_KEY)
 
     _run(_profile_stream(spark, landing, schema, files_per_batch), checkpoint, handle, "update")
 
 
 def current_scores(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, output), PROFILE_KEY)
+    return read_keyed(spark, output).select(*PROFILE_KEY, "model_id", "score")
 
 
 # ---------------------------------------------------------------- hourly counts with a lateness limit
