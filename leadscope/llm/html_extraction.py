@@ -20,9 +20,9 @@ from leadscope.llm.labelled_pages import labelled_pages
 from leadscope.llm.page_blocks import Block, leaf_blocks
 from leadscope.llm.words import text_slices
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 800
 STEPS = 150
-PENALTY = 0.02
+PENALTY = 0.005
 
 
 def features(block: Block) -> list[str]:

@@ -64,6 +64,7 @@ class PageWriter:
                 + f"</{tag}>",
                 lambda: f"<div class='{pick(SHARE)}'>{self.links(2, 5, '<a href=x>{}</a> ')}</div>",
                 lambda: f"<form class='{pick(FORMS)}'><label>{self.words(1, 6)}</label><input><p>{prose}</p></form>",
+                lambda: f"<{tag} class='{pick(FORMS)}'><h3>{self.words(1, 5)}</h3><p>{prose}</p><input><button>{self.words(1, 2)}</button></{tag}>",
                 lambda: f"<form><p>{prose}</p><select><option>{self.words(1, 2)}</option></select></form>",
             )
         )()
@@ -86,7 +87,7 @@ class PageWriter:
         parts = [f"<h1>{self.kept(self.words(2, 12).capitalize())}</h1>"] if r.random() < 0.8 else []
         for _ in range(r.randint(1, 14)):
             parts.append(self.paragraph())
-            if r.random() < 0.1:
+            if r.random() < 0.25:
                 parts.append(self.surroundings())
         if r.random() < 0.3:
             parts.append(self.surroundings())

@@ -53,12 +53,34 @@ def canonical(value: object) -> str:
 
 
 def parsed(text: str | None) -> tuple[object, bool]:
+    """The value of a JSON text, or the text itself if it isn't JSON.
+
+    Text with half of a surrogate pair can't be written as UTF-8; it counts as not JSON.
+    """
     try:
-        return json.loads(text or "{}"), True
-    except ValueError:
+        value = json.loads(text or "{}")
+        canonical(value).encode()
+        return value, True
+    except (ValueError, RecursionError):
         return text, False
 
 
+def argument_problems(arguments: str | None, schema: str | None) -> list[str]:
+    """What is wrong with a call's arguments, or with the schema of its tool."""
+    value, is_json = parsed(arguments)
+    rules, is_schema = parsed(schema)
+    if schema is None:
+        return ["unknown tool"]
+    if not is_json:
+        return ["arguments: not JSON"]
+    if not is_schema or not isinstance(rules, dict):
+        return ["schema: not a JSON object"]
+    try:
+        return schema_problems(value, rules)
+    except (AttributeError, TypeError):
+        return ["schema: malformed"]
+
+
 def distinct_messages(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Every distinct call and result with its number ``n`` of equal rows, and whether it ``can_link``."""
     calls = calls.select(*LINK, "turn", F.struct("turn", "name", "arguments", "needs").alias("call"))
@@ -132,8 +154,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
 
     ``message`` is the canonical JSON of the call with its result.  ``problems``
     lists what is wrong: a missing or repeated call or result, a result before its
-    call, an unknown tool, arguments that aren't JSON or break the schema, or a
-    cycle of needs.  Of repeated calls and results the earliest are linked; each
+    call, an unknown tool, a schema that is no JSON object, arguments that aren't JSON
+    or break the schema, or a cycle of needs.  Of repeated calls and results the earliest are linked; each
     other one that differs has a row of its own, at the level of its identifier.
     So has each call or result without an identifier or a turn, without a level.
     """
@@ -154,15 +176,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
             for batch in batches:
                 messages, problems = [], []
                 for row in batch.to_pylist():
-                    arguments, is_json = parsed(row["arguments"])
-                    found = []
-                    if row["is_call"]:
-                        if row["schema"] is None:
-                            found.append("unknown tool")
-                        elif not is_json:
-                            found.append("arguments: not JSON")
-                        else:
-                            found += schema_problems(arguments, json.loads(row["schema"]))
+                    arguments, _ = parsed(row["arguments"])
+                    found = argument_problems(row["arguments"], row["schema"]) if row["is_call"] else []
                     if row["can_link"]:
                         found += link_problems(row)
                     else:

@@ -245,6 +245,20 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert "unknown tool" in got["c"]["problems"] and "needs form a cycle" in got["d"]["problems"] and got["z"]["problems"] == ["no call"]
 
 
+def test_faulty_schemas_and_texts_are_reported(spark):
+    """The calls and schemas are made up for this test."""
+    cases = {
+        "a": ("{}", "not JSON", ["schema: not a JSON object"]), "b": ("{}", "[1]", ["schema: not a JSON object"]),
+        "c": ('{"x":"\\ud800"}', "{}", ["arguments: not JSON"]), "d": ('{"x":1}', '{"properties":{"x":3}}', ["schema: malformed"]),
+        "e": ('{"x":"\\ud83d\\ude00"}', "{}", []), "f": ("[" * 5000, "{}", ["arguments: not JSON"]),
+    }
+    calls = spark.createDataFrame([(1, 1, c, c, text) for c, (text, _, _) in cases.items()], "conv_id int, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 2, c, "done") for c in cases], "conv_id int, turn int, call_id string, content string")
+    tools = spark.createDataFrame([(c, schema) for c, (_, schema, _) in cases.items()], "name string, schema string")
+    got = tool_calls.format_tool_calls(calls.selectExpr("*", "cast(array() as array<string>) needs"), results, tools).collect()
+    assert {r["call_id"]: r["problems"] for r in got} == {c: problems for c, (_, _, problems) in cases.items()}
+
+
 def test_no_tool_message_is_lost(spark):
     """The calls and results are made up for this test."""
     calls = [(1, 1, "a", "x1"), (1, 1, "a", "x1"), (1, 1, "a", "x2"), (1, 4, "a", "x3"), (1, 5, None, "x4"), (None, 5, "a", "x5"), (1, None, "a", "x6")]
@@ -278,3 +292,16 @@ def test_empty_tables(spark):
         maxent_lm.score_documents(docs, F.lit(True)),
     ]
     assert reduce(lambda n, df: n + df.count(), results, 0) == 0
+
+
+def test_sign_up_boxes_are_no_article_text(spark):
+    """The pages are made up for this test."""
+    page = (
+        "<html><body><nav><ul><li><a href=x>Home</a></li></ul></nav><main><h1>Some long title here</h1>"
+        "<p>A first paragraph with quite a few words in it.</p><{0} class='{1}'><p>Sign up for our weekly letter.</p><input>"
+        "<button>Join</button></{0}><p>And a second one, again with many words to read.</p></main></body></html>"
+    )
+    rows = [(i, "u", page.format(*kind)) for i, kind in enumerate([("div", "newsletter"), ("section", "signup"), ("form", "login")])]
+    got = html_extraction.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    want = "Some long title here A first paragraph with quite a few words in it. And a second one, again with many words to read."
+    assert {r["text"] for r in got} == {want}
