@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -38,10 +39,23 @@ class RankQueue:
             self.buckets[rank].append(place)
             return
         self.buckets[rank] = [place]
+        self.mark(rank)
+
+    def mark(self, rank: int) -> None:
         high = rank >> 8
         self.top |= 1 << high
         self.words[high] |= 1 << (rank & 255)
 
+    def fill(self, ranks: list[int | None]) -> None:
+        """Start with every place that has a rank; call it only while the queue is empty."""
+        buckets = defaultdict(list)
+        for place, rank in enumerate(ranks):
+            if rank is not None:
+                buckets[rank].append(place)
+        self.buckets = dict(buckets)
+        for rank in buckets:
+            self.mark(rank)
+
     def pop(self) -> tuple[int, list[int]]:
         """The lowest rank and its places; call it only while ``top`` isn't zero."""
         high = (self.top & -self.top).bit_length() - 1
@@ -59,6 +73,7 @@ class ByteBPE:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
         self.tokens = dict(map(reversed, self.ranks.items()))
+        self.byte_pairs = [self.ranks.get(bytes((a, b))) for a in range(256) for b in range(256)]
         self.queue = RankQueue(max(self.tokens))
         self.encode = PieceEncoder(self.encode_pre_tokens).encode
 
@@ -76,6 +91,8 @@ class ByteBPE:
         neighbours.  ``pair[i]`` is the rank of part ``i`` joined with the next; queue
         entries that no longer agree with it are stale.
         """
+        if not pieces:
+            return []
         data, rank_of, queue = b"".join(pieces), self.ranks.get, self.queue
         push, n = queue.push, len(data)
         ends = list(accumulate(map(len, pieces)))
@@ -83,10 +100,9 @@ class ByteBPE:
         for end in ends:
             closed[end] = 1
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        pair = [None if closed[i + 1] else rank_of(data[i : i + 2]) for i in range(n)]
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, i)
+        of_bytes = self.byte_pairs
+        pair = [None if shut else of_bytes[a << 8 | b] for a, b, shut in zip(data, data[1:] + b" ", closed[1:], strict=True)]
+        queue.fill(pair)
         while queue.top:
             rank, places = queue.pop()
             places.sort()
