@@ -29,15 +29,18 @@ class TrainingData:
 
     Storing the examples cuts the lineage back to the impression log: the
     count, the resampling and every fit iteration read the stored table, and
-    a lost executor only recomputes from it.
+    a lost executor only recomputes from it.  ``examples`` takes the place of the
+    log's profiles, one example each.
     """
 
-    def __init__(self, inp: Inputs, seed: int = smp.SEED):
+    def __init__(self, inp: Inputs, seed: int = smp.SEED, examples: DataFrame | None = None):
         self.inp = inp
         self.spark = inp.spark
         self.seed = seed
         path = fresh_path(self.spark, "examples")
-        write_table(inp.profiles().select(*KEY, "label", "feature_idx", "segments"), path)
+        if examples is None:
+            examples = inp.profiles().select(*KEY, "label", "feature_idx", "segments")
+        write_table(examples, path)
         self.examples = self.spark.read.parquet(path)
         self.n, self.p = smp.class_counts(self.examples)
 
