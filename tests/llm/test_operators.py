@@ -162,6 +162,33 @@ def test_short_repeated_passages_go_completely(spark):
     assert got[30]["text"] == "\n".join(["own", "", "", passages[5][2], "", "end"]) and got[31]["text"] == ""
 
 
+def test_chunks_equal_a_count_of_line_pairs(spark):
+    """Random texts of few lines, so that passages overlap, nest and repeat within a text; blank lines lie between."""
+    pick = random.Random(8)
+    words = [f"line {c}" for c in LETTERS]
+    passages = [[pick.choice(words) for _ in range(pick.randint(2, 200))] for _ in range(6)]
+    docs = []
+    for i in range(60):
+        lines = [f"own {i}"]
+        for _ in range(3):
+            passage = pick.choice(passages)
+            start = pick.randrange(len(passage))
+            lines += passage[start : start + pick.randint(1, 90)] + [pick.choice(["", f"own {i} {len(lines)}"])]
+        docs.append((i, "\n".join(lines)))
+    seen, want = set(), {}
+    for i, text in docs:
+        lines = text.split("\n")
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for a, b in zip(filled, filled[1:]):
+            if (lines[a], lines[b]) in seen:
+                gone |= set(range(a, b + 1))
+            seen.add((lines[a], lines[b]))
+        want[i] = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+    got = by_id(line_dedup.drop_repeated_chunks(table(spark, docs)))
+    assert {i: r["text"] for i, r in got.items()} == want
+
+
 def test_exact_copies_leave_no_rows(spark):
     texts = ["\n".join(" ".join(prose(100 * seed + i, 12)) for i in range(n)) for seed, n in ((1, 1), (2, 2), (3, 9))]
     docs = table(spark, [(10 * i + copy, text) for i, text in enumerate(texts) for copy in range(5)] + [(90, None), (91, "")])
