@@ -7,6 +7,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadscope.operators import cross_validation as cv
 from leadscope.operators import metros as met
 from leadscope.operators import models as mdl
 from leadscope.operators import sampling as smp
@@ -151,6 +152,18 @@ def metros_without_model(spark: SparkSession, folder: str, models: DataFrame) ->
     )
 
 
+def choose_penalties(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each lead model should be penalised, by cross-validation over visitors."""
+    inp = Inputs(spark, folder)
+    data = TrainingData(inp)
+    ids = inp.resolved().select(F.col("metro_id").alias("model_id"), F.col("metro_id").cast("string").alias("metro_id")).distinct()
+    rows = data.rebalanced().withColumn("fold", cv.visitor_fold(data.seed)).join(broadcast_bounded(ids), "metro_id", "left")
+    own = F.array_compact(F.array(F.lit(0), F.col("model_id")))
+    path = fresh_path(spark, "penalty-rows")
+    write_table(rows.select(F.explode(F.array_distinct(own)).alias("model_id"), "fold", "feature_idx", "label", "copies"), path)
+    return cv.compare_penalties(spark.read.parquet(path), inp.vector_size)
+
+
 def fit_global_model_converged(spark: SparkSession, folder: str) -> DataFrame:
     """National model fitted to the optimum of the same L1 objective."""
     inp = Inputs(spark, folder)
