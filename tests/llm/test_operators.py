@@ -2,9 +2,11 @@
 
 import base64
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -238,6 +240,33 @@ def test_language_model_beats_word_counts(spark):
     assert got[900]["n_tokens"] == 1 and got[901]["n_tokens"] == 3 and got[0]["n_tokens"] == 121
 
 
+@pytest.mark.parametrize("common", [0, 30, 1 << 19])
+def test_base_scores_and_counts(spark, documents, common, monkeypatch):
+    """The same for any share of tokens that tasks hold themselves; the others are joined."""
+    find = maxent_lm.common_tokens
+    monkeypatch.setattr(maxent_lm, "common_tokens", lambda counts: find(counts, common))
+    rows = [(i, t) for i, t in documents if i is not None] + [(80 + i, " ".join(LETTERS[: i + 1]).upper()) for i in range(9)]
+    tokens = lambda t: [re.sub(rb"[A-Z]", lambda m: m[0].lower(), w) for w in (t or "").encode().split()] + [None]
+    counts = Counter(w for i, t in rows if i % 10 for w in tokens(t))
+    total, spread = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
+    want = sorted(
+        (i, len(tokens(t)), sum(w in counts for w in tokens(t)), total, round(sum(math.log10((counts[w] + 0.1) / spread) for w in tokens(t)), 4))
+        for i, t in rows
+    )
+    got = maxent_lm.score_documents(table(spark, rows), F.col("doc_id") % 10 != 0).collect()
+    columns = ("doc_id", "n_tokens", "n_known", "train_tokens")
+    assert sorted((*[r[c] for c in columns], round(r["base_score"], 4)) for r in got) == want
+    assert all(r["score"] < 0 for r in got)
+
+
+def test_most_frequent_tokens_within_a_bound(spark):
+    counts = spark.createDataFrame([(i, 1 + 1000 // (i + 1)) for i in range(500)], "token bigint, n bigint")
+    for most in (0, 1, 20, 499, 500):
+        kept = {r["token"] for r in maxent_lm.common_tokens(counts, most).collect()}
+        assert len(kept) <= most and kept == set(range(len(kept)))
+    assert len(kept) == 500
+
+
 def test_article_text(spark):
     field = html_extraction.trained_field()
     right = total = 0
