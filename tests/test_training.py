@@ -3,6 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from leadscope.operators import profiles as profiles_of_log
 from leadscope.operators import training as trn
 from leadscope.plans import training
 from leadscope.plans.inputs import Inputs
@@ -110,9 +111,13 @@ def test_gradient_is_the_same_over_any_partitions(spark, monkeypatch):
         assert all(np.allclose(got[m], want[m], atol=1e-9) for m in want)
 
 
-def test_scoring_uses_the_models_just_trained(spark, small_dir, tmp_path):
+def test_scoring_uses_the_models_just_trained(spark, small_dir, tmp_path, monkeypatch):
     out = str(tmp_path / "run")
+    gathered = []
+    tokens = profiles_of_log.visitor_tokens
+    monkeypatch.setattr(profiles_of_log, "visitor_tokens", lambda rows: gathered.append(1) or tokens(rows))
     scores = training.train_and_score_visitors(spark, small_dir, out).toPandas()
+    assert len(gathered) == 1
     weights = {}
     for r in spark.read.parquet(f"{out}/models").collect():
         weights.setdefault(r["model_id"], {})[str(r["segment_id"])] = (r["slot"], r["weight"])
