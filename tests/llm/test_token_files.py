@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadscope.llm import token_files
+from leadscope.llm import pieces, token_files
 from leadscope.sources.tables import fresh_path
 
 SCHEMA = "doc_id bigint, text string, ids int, start int"
@@ -78,3 +79,22 @@ def test_no_column_is_lost_to_a_name(spark, definition):
     got = token_files.read_token_files(spark, written(spark, definition, [(1, "a b")]))
     assert got.columns == ["doc_id", "start", "n_tokens", "ids"]
     assert got.where(F.col("n_tokens") != F.octet_length("ids") / 4).count() == 0
+
+
+def test_each_distinct_piece_is_coded_once():
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("ab  \n\t　'sé漢1.!_😀\x1c", k=pick.randint(0, 40))) for _ in range(600)]
+    numbers, asked = {}, []
+
+    def number(pre_tokens):
+        asked.extend(pre_tokens)
+        return [np.array(numbers.setdefault(p, len(numbers)), "<u4").tobytes() for p in pre_tokens]
+
+    encoder = pieces.PieceEncoder(number)
+    got = [found for at in range(0, 600, 50) for found in encoder.encode(pa.array([*texts[at : at + 50], None]))]
+    assert len(asked) == len(set(asked))
+    names = list(numbers)
+    spelled = [[names[i] for i in np.frombuffer(found, "<u4")] for found in got]
+    want = [pieces.find_pre_tokens(text) for text in texts]
+    assert [s for i, s in enumerate(spelled) if i % 51 != 50] == want
+    assert not any(spelled[50::51])
