@@ -1,6 +1,8 @@
 import pytest
 
+from leadscope.operators import profiles as prof
 from leadscope.plans import profiling, profiling_sql, scoring, scoring_sql
+from leadscope.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,3 +30,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+def test_visitor_id_is_taken_once_per_impression(spark, small_dir):
+    tokens = prof.visitor_tokens(read_table(spark, small_dir, "impressions"))
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    spread_out, before = plan.split("Generate explode", 1)
+    assert "split(" not in spread_out and "jy=" in before
