@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadscope.functions import segment_tokens, user_id, utc_day
+from leadscope.functions import segment_tokens, utc_day
 from leadscope.operators.joins import broadcast_bounded
-from leadscope.operators.profiles import KEY
+from leadscope.operators.profiles import KEY, visitor_tokens
 
 NEW_DAY = "new"
 
@@ -22,10 +22,7 @@ def daily_lead_examples(impressions: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     day = utc_day("event_time")
     days = impressions.select(F.collect_set(day)).scalar()
-    tokens = impressions.select(
-        user_id("custom_targeting").alias("user_id"), "metro_id", day.alias("day"),
-        F.explode_outer(segment_tokens("audience_segment_ids")).alias("token"),
-    ).where("user_id != '' AND day IS NOT NULL")
+    tokens = visitor_tokens(impressions, day.alias("day")).where("user_id != '' AND day IS NOT NULL")
     since = tokens.join(lookup, "token", "left").groupBy(*KEY, "feature_idx").agg(
         F.min("day").alias("since"), F.min(F.when(F.col("is_lead"), F.col("day"))).alias("lead_day")
     )
