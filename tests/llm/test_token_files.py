@@ -98,3 +98,18 @@ def test_each_distinct_piece_is_coded_once():
     want = [pieces.find_pre_tokens(text) for text in texts]
     assert [s for i, s in enumerate(spelled) if i % 51 != 50] == want
     assert not any(spelled[50::51])
+
+
+def test_only_unusual_pieces_need_the_split_pattern(monkeypatch):
+    split, texts = [], ["One two,three 4x.\nNew line; end", " It's café  now", "a\n\nb c　 d", "", "tab\tx \ny "]
+    want = [pieces.find_pre_tokens(text) for text in texts]
+    monkeypatch.setattr(pieces, "find_pre_tokens", lambda piece: split.append(piece) or pieces.regex.findall(pieces.PATTERN, piece))
+    names = []
+
+    def number(pre_tokens):
+        names.extend(pre_tokens)
+        return [np.array(names.index(p), "<u4").tobytes() for p in pre_tokens]
+
+    got = pieces.PieceEncoder(number).encode(pa.array(texts))
+    assert [[names[i] for i in np.frombuffer(found, "<u4")] for found in got] == want
+    assert sorted(split) == sorted([" It's", " café", "  now", "a\n\nb", " c　 d", " \ny"])
