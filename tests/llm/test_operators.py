@@ -211,6 +211,16 @@ def test_tokens_equal_the_public_encoder(spark, documents):
         assert bytes(r["decoded"]).decode() == (r["text"] or "")
 
 
+def test_only_long_pre_tokens_merge_one_by_one(monkeypatch):
+    coder = byte_bpe.ByteBPE(byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    pick = random.Random(4)
+    words = [*{"".join(pick.choices("abcdeinstr\u00e9\u6f22=-", k=pick.randint(1, 20))) for _ in range(3_000)}, "ab" * 40]
+    want, alone, merge = coder.merge([w.encode() for w in words]), [], coder.merge
+    monkeypatch.setattr(coder, "merge", lambda pieces: alone.extend(pieces) or merge(pieces))
+    assert coder.encode_pre_tokens(words) == want
+    assert alone == [b"ab" * 40]
+
+
 def test_compression_bands(spark, documents):
     noise = base64.b64encode(random.Random(1).randbytes(9_000)).decode()
     rows = [*documents, (70, "spam and eggs " * 500), (71, " ".join(noise[i : i + 9] for i in range(0, len(noise), 9)))]
